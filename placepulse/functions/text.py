@@ -11,7 +11,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def fold_name(name: Column) -> Column:
     """Lower-case, trim and collapse inner white space runs (space, tab, line breaks) to one space."""
-    return F.regexp_replace(F.trim(F.lower(name), "\t\n\r\f\u000b "), r"\s+", " ")
+    return F.regexp_replace(F.trim(F.lower(name), F.lit("\t\n\r\f\u000b ")), r"\s+", " ")
 
 
 def phone_key(phone: Column) -> Column:

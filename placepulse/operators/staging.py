@@ -132,7 +132,7 @@ def stg_profiles(profiles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _place_date_sql(col: str) -> str:
+def place_date_sql(col: str) -> str:
     return f"""case
         when regexp_matches({col}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})([ T]\\d(?s:.*))?$')
             then cast(try_strptime(regexp_extract({col}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})', 1), '%Y-%m-%d') as date)
@@ -146,9 +146,9 @@ def _place_date_sql(col: str) -> str:
 STG_PLACES_SQL = f"""
 select fsq_place_id, name as place_name, latitude, longitude, address, locality as city, region as state,
     postcode as zip_code, admin_region, country,
-    {_place_date_sql('date_created')} as created_at,
-    {_place_date_sql('date_refreshed')} as refreshed_at,
-    {_place_date_sql('date_closed')} as closed_at,
+    {place_date_sql('date_created')} as created_at,
+    {place_date_sql('date_refreshed')} as refreshed_at,
+    {place_date_sql('date_closed')} as closed_at,
     tel as phone_number, website, email, facebook_id, instagram as instagram_handle, twitter as twitter_handle,
     fsq_category_ids, fsq_category_labels, placemaker_url, unresolved_flags,
     cast(len(unresolved_flags) as bigint) as flag_count, bbox, geom,
