@@ -95,6 +95,14 @@ def fct_reviews(stg_reviews: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+FCT_REVIEWS_SCHEMA = (
+    "review_id string, location_id string, place_name string, city string, state string, categories string, "
+    "platform string, rating int, review_text string, author_name string, review_date date, "
+    "has_response boolean, response_text string, response_time_days bigint, sentiment string, "
+    "flagged boolean, days_since_review bigint"
+)
+
+
 # A listing counts as stale when it has not synced for more than a week.
 STALE_HOURS = 168
 
