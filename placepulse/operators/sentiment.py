@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
 HELD_OUT_LAST_CHARS = ("0", "1", "2", "3")
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 14
 
 
 def is_held_out(review_id: Column) -> Column:
@@ -55,7 +55,7 @@ def sentiment_pipeline() -> Pipeline:
         OneHotEncoder(inputCol="rating_idx", outputCol="rating_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tfidf", "rating_vec"], outputCol="features"),
         StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=20, regParam=0.001, elasticNetParam=0.0),
     ])
 
 
