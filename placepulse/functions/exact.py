@@ -32,12 +32,18 @@ def rounded_ratio(num: Column, den: Column, places: int) -> Column:
 
 
 def to_units(x: Column, scale: int) -> Column:
-    """A decimal value as a whole number of ``10**-scale`` units (exact for values with ``scale`` decimals)."""
-    return (x.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast(_INT)
+    """A value as a whole number of ``10**-scale`` units, as a bigint.
+
+    Exact for integers and for doubles that hold a decimal with at most ``scale`` places (the double nearest
+    to 4.35 becomes 435). Per-row work stays in 64-bit integers; decimals are used only per group.
+    """
+    if scale == 0:
+        return x.cast("bigint")
+    return F.round(x * F.lit(float(10**scale))).cast("bigint")
 
 
 def unit_sum(x: Column, scale: int = 0) -> Column:
-    """Aggregate: the exact sum of ``x`` in ``10**-scale`` units."""
+    """Aggregate: the exact sum of ``x`` in ``10**-scale`` units, in a 64-bit buffer."""
     return F.sum(to_units(x, scale))
 
 

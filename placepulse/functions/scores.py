@@ -53,14 +53,14 @@ def health_score(
     40000h + t(min(60R, 30000) + min(15P, 15000) + min(3000c, 15000)) with R = 100r and P = 10p, which is
     rounded exactly. There is no lower bound: negative ratings give negative scores.
     """
-    t = F.when(total_listings > 0, total_listings).otherwise(F.lit(1)).cast("decimal(38,0)")
-    h = F.when(total_listings > 0, healthy_listings).otherwise(F.lit(0)).cast("decimal(38,0)")
-    r_units = F.coalesce(to_units(avg_rating, 2), F.lit(0).cast("decimal(38,0)"))
-    p_units = F.coalesce(to_units(response_rate_pct, 1), F.lit(0).cast("decimal(38,0)"))
+    t = F.when(total_listings > 0, total_listings).otherwise(F.lit(1)).cast("bigint")
+    h = F.when(total_listings > 0, healthy_listings).otherwise(F.lit(0)).cast("bigint")
+    r_units = F.coalesce(to_units(avg_rating, 2), F.lit(0).cast("bigint"))
+    p_units = F.coalesce(to_units(response_rate_pct, 1), F.lit(0).cast("bigint"))
     per_listing = (
         F.least(r_units * 60, F.lit(RATING_WEIGHT * 1000))
         + F.least(p_units * 15, F.lit(RESPONSE_WEIGHT * 1000))
-        + F.least(contact_score.cast("decimal(38,0)") * 3000, F.lit(CONTACT_WEIGHT * 1000))
+        + F.least(contact_score.cast("bigint") * 3000, F.lit(CONTACT_WEIGHT * 1000))
     )
     numerator = h * (LISTING_WEIGHT * 1000) + t * per_listing
     return rounded_ratio(numerator, t * 1000, 1)

@@ -90,25 +90,23 @@ def load_lookups(spark: SparkSession, csv_paths: dict[str, str], warehouse: str)
     return reduce(DataFrame.unionByName, [_count(df, table_name=name) for name, df in stored.items()])
 
 
-# Spread of each month's export over this many writer tasks, so a busy month is not one task's work.
-EXPORT_TASKS_PER_MONTH = 8
-
-
 def partitioned_fact_export(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, export_path: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Export the review fact table as one folder per review month, replacing the previous export.
 
-    Rows are spread over a few tasks per month before writing, so files stay few and a busy month does not
-    land in one task. Returns ``(review_month, row_count)`` counted from the written export.
+    Rows are range-partitioned by month and review id into as many writer tasks as the session's shuffle
+    partitions: a busy month spreads over several tasks and files, quiet months share one, so file sizes
+    follow the data and no month is one task's work. Returns ``(review_month, row_count)`` counted from the
+    written export.
     """
     m = _models(spark, source_dir, as_of, warehouse)
     path = export_path or m.location("fct_reviews_by_month")
     fct = m.fct_reviews_plan(m.store_dim()).withColumn("review_month", month_start(F.col("review_date")))
-    spread = F.pmod(F.xxhash64("review_id", "location_id", "review_date"), F.lit(EXPORT_TASKS_PER_MONTH))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        fct.repartition("review_month", spread)
+        fct.repartitionByRange(tasks, "review_month", "review_id")
         .write.mode("overwrite")
         .partitionBy("review_month")
         .parquet(path)
