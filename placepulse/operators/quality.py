@@ -39,16 +39,29 @@ def check_unique(df: DataFrame, column: str, table_name: str) -> DataFrame:
     )
 
 
-def null_rows(df: DataFrame, column: str, table_name: str) -> DataFrame:
-    """One row: table, column and how many rows hold NULL there (0 included)."""
-    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("null_rows")).select(
-        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "null_rows"
-    )
+def null_rows(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
+    """One row per column: table, column and how many rows hold NULL there (0 included).
+
+    All columns of one table are counted in a single pass over it.
+    """
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_n{i}") for i, c in enumerate(columns)])
+    rows = F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_rows"))
+        for i, c in enumerate(columns)
+    ])
+    return counts.select(F.inline(rows))
 
 
 def check_not_null(df: DataFrame, column: str, table_name: str) -> DataFrame:
     """The NULL count of ``column`` as one row, or no row when there are none."""
-    return null_rows(df, column, table_name).where(F.col("null_rows") > 0)
+    return null_rows(df, [column], table_name).where(F.col("null_rows") > 0)
+
+
+def _by_table(rules) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for r in rules:
+        out.setdefault(r.table_name, []).append(r.column_name)
+    return out
 
 
 def check_accepted_values(df: DataFrame, column: str = "publisher", accepted=ACCEPTED_PUBLISHERS) -> DataFrame:
@@ -158,8 +171,17 @@ def rule_failures(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_rules(rules, tables: dict[str, DataFrame]) -> DataFrame:
-    """The failures of several rules as one DataFrame, one row per rule."""
-    return reduce(DataFrame.unionByName, [rule_failures(r, tables) for r in rules])
+    """The failures of several rules as one DataFrame, one row per rule.
+
+    Not-null rules on the same table share one pass over it; every other rule is its own aggregation.
+    """
+    not_null = [r for r in rules if r.rule == "not_null"]
+    parts = [rule_failures(r, tables) for r in rules if r.rule != "not_null"]
+    for table, columns in _by_table(not_null).items():
+        parts.append(null_rows(tables[table], columns, table).select(
+            F.lit("not_null").alias("rule"), "table_name", "column_name", F.col("null_rows").alias("failures")
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -177,8 +199,8 @@ def check_unique_all(tables: dict[str, DataFrame]) -> DataFrame:
 def check_not_null_all(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL counts of every column declared not null that holds NULLs."""
     rules = [r for r in RULES if r.rule == "not_null"]
-    return reduce(DataFrame.unionByName, [check_not_null(tables[r.table_name], r.column_name, r.table_name)
-                                          for r in rules])
+    parts = [null_rows(tables[t], cols, t) for t, cols in _by_table(rules).items()]
+    return reduce(DataFrame.unionByName, parts).where(F.col("null_rows") > 0)
 
 
 CHECK_ACCEPTED_VALUES_SQL = f"""

@@ -164,3 +164,19 @@ def test_dedupe_and_quarantine_are_stored(spark, scratch_dir):
     clean = spark.read.parquet(os.path.join(scratch_dir, "reviews_clean")).count()
     held = spark.read.parquet(os.path.join(scratch_dir, "reviews_quarantined")).count()
     assert clean + held == duck(ODD, "select count(*) from reviews")[0][0]
+
+
+def test_not_null_counts_per_table_in_one_pass(spark):
+    # Made-up rows with NULLs in two columns of one table.
+    df = spark.createDataFrame([("a", None), (None, 3), (None, None), ("", 1)], "review_id string, rating int")
+    got = spark_rows(quality.null_rows(df, ["review_id", "rating"], "reviews"))
+    assert sorted(got) == [("reviews", "rating", 2), ("reviews", "review_id", 2)]
+    assert spark_rows(quality.check_not_null(df.where("review_id is not null"), "review_id", "reviews")) == []
+
+
+def test_snapshot_partition_rewrite_keeps_other_dates(spark, scratch_dir):
+    first = jobs.monthly_health_snapshots(spark, ODD, [date(2026, 4, 30), date(2026, 5, 31)], warehouse=scratch_dir)
+    n_april = first.where(F.col("snapshot_date") == F.lit(date(2026, 4, 30))).count()
+    again = jobs.monthly_health_snapshots(spark, ODD, [date(2026, 5, 31)], warehouse=scratch_dir)
+    assert again.where(F.col("snapshot_date") == F.lit(date(2026, 4, 30))).count() == n_april
+    assert again.select("snapshot_date").distinct().count() == 2
