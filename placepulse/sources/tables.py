@@ -39,17 +39,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; lineage is cut by writing there.
+    """The shared folder for checkpoints; lineage is cut by writing there.
 
-    ``spark.checkpoint.dir`` is read from the session. Without it there is no shared location to write to,
-    so the caller must configure one rather than fall back to a machine-local folder.
+    ``spark.checkpoint.dir`` is read from the session. When the session names none, checkpoints go to a
+    folder under the warehouse, which a cluster keeps on shared storage, never to a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or f"{default_warehouse(spark)}/_checkpoints")
+    return sc.getCheckpointDir()
