@@ -1,6 +1,6 @@
 """Sketch-based estimates and sampling.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna summaries; both are mergeable, so Spark
+Distinct counts use HyperLogLog sketches and quantiles use Greenwald-Khanna summaries; both are mergeable, so Spark
 builds a sketch per task and merges sketches after the shuffle, and a brand or publisher with a huge share
 of rows costs one sketch per task. Sampling is a per-row Bernoulli draw, which samples every stratum
 independently at the same rate without ever gathering a stratum in one task.
@@ -11,22 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-author estimate (1 %), well inside a 5 % error budget.
-AUTHOR_RSD = 0.01
+from placepulse.operators.marts import attach_brand
+
+# Sketch size 2**14 registers: relative standard error about 0.8 %, well inside a 5 % error budget.
+AUTHOR_LG_K = 14
 # Quantile summaries with a rank error of at most 1/QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 SYNC_AGE_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_authors_by_brand(fct_reviews: DataFrame, rsd: float = AUTHOR_RSD) -> DataFrame:
-    """Per brand: exact review count and an estimate of distinct non-NULL author names."""
+def approx_distinct_authors_by_brand(stg_reviews: DataFrame, dim: DataFrame, lg_k: int = AUTHOR_LG_K) -> DataFrame:
+    """Per brand: exact review count and an estimate of distinct non-NULL author names.
+
+    Each place gets a HyperLogLog sketch of its authors, built partially on every task; the sketches of a
+    brand's places are then merged. Sketches merge exactly, so the estimate is that of one sketch over all
+    the brand's reviews, and a place with a huge share of reviews is one sketch per task.
+    """
+    per_place = stg_reviews.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("author_name", lg_k).alias("sketch")
+    )
     return (
-        fct_reviews.where(F.col("place_name").isNotNull())
-        .groupBy(F.col("place_name").alias("brand"))
-        .agg(
-            F.count(F.lit(1)).alias("review_count"),
-            F.approx_count_distinct("author_name", rsd).cast("bigint").alias("approx_authors"),
-        )
+        attach_brand(per_place, dim)
+        .where(F.col("brand").isNotNull())
+        .groupBy("brand")
+        .agg(F.sum("n").alias("review_count"), F.hll_union_agg("sketch").alias("sketch"))
+        .select("brand", "review_count", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_authors"))
     )
 
 

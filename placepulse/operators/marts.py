@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
 from placepulse.functions.dates import week_start
-from placepulse.functions.exact import rounded_mean
+from placepulse.functions.exact import rounded_mean, rounded_ratio, unit_sum
 from placepulse.functions.scores import CONTACT_COLUMNS, contact_completeness, health_score
 from placepulse.operators.metrics import INT_LISTING_HEALTH_SQL, INT_REVIEW_METRICS_SQL, count_where
 from placepulse.operators.sql_text import AS_OF_SQL, count_if_sql, mean_sql, ratio_sql
@@ -174,21 +174,38 @@ def top_brands(brands: DataFrame, n: int = 10) -> DataFrame:
 TREND_MONTHS = 12
 
 
-def agg_review_trends(fct: DataFrame, as_of=DEFAULT_AS_OF, months: int = TREND_MONTHS) -> DataFrame:
+def attach_brand(per_place: DataFrame, dim: DataFrame) -> DataFrame:
+    """Attach each dimension row's place name, as ``brand``, to per-place partial results.
+
+    A place id held by k dimension rows gets k rows, and ids matching no place (NULL included) keep one
+    row with a NULL brand, exactly as in the review fact table. Joining per-place partials instead of
+    review rows means a place holding a large share of all reviews crosses the join as a handful of rows.
+    """
+    ctx = dim.select(F.col("location_id").alias("_loc_id"), F.col("place_name").alias("brand"))
+    return per_place.join(ctx, F.col("entity_id") == F.col("_loc_id"), "left").drop("_loc_id")
+
+
+def agg_review_trends(stg_reviews: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF,
+                      months: int = TREND_MONTHS) -> DataFrame:
     """Weekly review count and average rating per brand, with the change against the week before.
 
-    Weeks start on Monday. The window of a brand holds one row per week, so ordering it is cheap however
-    many reviews the brand has; the per-week aggregation runs partially before the shuffle.
+    Weeks start on Monday. Reviews in the window are first summed per place and week (partially, before any
+    shuffle), then attached to their brand and summed again; the result equals grouping the review fact
+    table. The window of a brand holds one row per week, so ordering it is cheap.
     """
     today = as_of_date(as_of)
+    per_place = (
+        stg_reviews.where((F.col("review_date") >= F.add_months(today, -months)) & (F.col("review_date") <= today))
+        .groupBy("entity_id", week_start(F.col("review_date")).alias("week_start_date"))
+        .agg(F.count(F.lit(1)).alias("n"), unit_sum(F.col("rating")).alias("rating_sum"),
+             F.count("rating").alias("rating_n"))
+    )
     weekly = (
-        fct.where(
-            F.col("place_name").isNotNull()
-            & (F.col("review_date") >= F.add_months(today, -months))
-            & (F.col("review_date") <= today)
-        )
-        .groupBy(week_start(F.col("review_date")).alias("week_start_date"), F.col("place_name").alias("brand"))
-        .agg(F.count(F.lit(1)).alias("review_count"), rounded_mean(F.col("rating"), 2).alias("avg_rating"))
+        attach_brand(per_place, dim)
+        .where(F.col("brand").isNotNull())
+        .groupBy("week_start_date", "brand")
+        .agg(F.sum("n").alias("review_count"), F.sum("rating_sum").alias("s"), F.sum("rating_n").alias("c"))
+        .select("week_start_date", "brand", "review_count", rounded_ratio(F.col("s"), F.col("c"), 2).alias("avg_rating"))
     )
     w = Window.partitionBy("brand").orderBy("week_start_date")
     prev_week = F.lag("week_start_date").over(w)

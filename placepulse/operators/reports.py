@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
 from placepulse.functions.dates import days_between, month_start, parse_place_date
-from placepulse.functions.exact import rounded_mean, rounded_percent
+from placepulse.functions.exact import rounded_mean, rounded_percent, rounded_ratio, unit_sum
 from placepulse.functions.text import fold_name, hours_entries, json_shape
 from placepulse.operators.joins import broadcast_if_small
 from placepulse.operators.marts import (
@@ -20,6 +20,7 @@ from placepulse.operators.marts import (
     DIM_LOCATIONS_SQL,
     FCT_LISTING_HEALTH_SQL,
     FCT_REVIEWS_SQL,
+    attach_brand,
     joined_labels,
 )
 from placepulse.operators.metrics import count_where
@@ -176,10 +177,16 @@ def brand_state_matrix(dim: DataFrame) -> DataFrame:
     )
 
 
-def platform_rating_by_brand(fct_reviews: DataFrame) -> DataFrame:
-    """Review count and exact average rating per brand and platform."""
-    return fct_reviews.groupBy(F.col("place_name").alias("brand"), "platform").agg(
-        F.count(F.lit(1)).alias("review_count"), rounded_mean(F.col("rating"), 2).alias("avg_rating")
+def platform_rating_by_brand(stg_reviews: DataFrame, dim: DataFrame) -> DataFrame:
+    """Review count and exact average rating per brand and platform, as over the review fact table.
+
+    Reviews are summed per place and platform before they meet the dimension.
+    """
+    per_place = stg_reviews.groupBy("entity_id", "platform").agg(
+        F.count(F.lit(1)).alias("n"), unit_sum(F.col("rating")).alias("s"), F.count("rating").alias("c")
+    )
+    return attach_brand(per_place, dim).groupBy("brand", "platform").agg(
+        F.sum("n").alias("review_count"), rounded_ratio(F.sum("s"), F.sum("c"), 2).alias("avg_rating")
     )
 
 
@@ -296,17 +303,17 @@ def stale_listing_worklist(fct_listing_health: DataFrame) -> DataFrame:
     )
 
 
-def flagged_reviews_by_brand(fct_reviews: DataFrame) -> DataFrame:
-    """Share of reviews flagged per brand."""
-    flagged = count_where(F.col("flagged"))
-    return (
-        fct_reviews.where(F.col("place_name").isNotNull())
-        .groupBy(F.col("place_name").alias("brand"))
-        .agg(
-            F.count(F.lit(1)).alias("review_count"),
-            flagged.alias("flagged_reviews"),
-            rounded_percent(flagged, F.count(F.lit(1)), 1).alias("flagged_pct"),
-        )
+def flagged_reviews_by_brand(stg_reviews: DataFrame, dim: DataFrame) -> DataFrame:
+    """Share of reviews flagged per brand, as over the review fact table; reviews are summed per place first."""
+    per_place = stg_reviews.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("n"), count_where(F.col("flagged")).alias("f")
+    )
+    by_brand = attach_brand(per_place, dim).where(F.col("brand").isNotNull()).groupBy("brand").agg(
+        F.sum("n").alias("review_count"), F.sum("f").alias("flagged_reviews")
+    )
+    return by_brand.select(
+        "brand", "review_count", "flagged_reviews",
+        rounded_percent(F.col("flagged_reviews"), F.col("review_count"), 1).alias("flagged_pct"),
     )
 
 

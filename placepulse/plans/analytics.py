@@ -17,7 +17,7 @@ def _m(spark, source_dir, as_of=DEFAULT_AS_OF) -> LocationModels:
 def approx_distinct_authors_by_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Estimated distinct review authors per brand."""
     m = _m(spark, source_dir, as_of)
-    return approximate.approx_distinct_authors_by_brand(m.fct_reviews_plan(m.dim_locations_plan()))
+    return approximate.approx_distinct_authors_by_brand(m.stg_reviews, m.dim_locations_plan())
 
 
 def approx_sync_age_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -183,5 +183,5 @@ def top_brands(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int
 def agg_review_trends(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build and store weekly brand review trends over the last twelve months."""
     m, dim = _with_stored_dim(spark, source_dir, as_of)
-    trends = marts.agg_review_trends(m.fct_reviews_plan(dim), as_of)
+    trends = marts.agg_review_trends(m.stg_reviews, dim, as_of)
     return m.store("agg_review_trends", trends)

@@ -101,7 +101,7 @@ def brand_state_matrix(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 def platform_rating_by_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Review volume and rating per brand and platform."""
     m = _m(spark, source_dir, as_of)
-    return reports.platform_rating_by_brand(m.fct_reviews_plan(m.dim_locations_plan()))
+    return reports.platform_rating_by_brand(m.stg_reviews, m.dim_locations_plan())
 
 
 def publisher_health_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -145,7 +145,7 @@ def profile_summary_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_drop_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Brand weeks whose average rating fell by a star or more."""
     m = _m(spark, source_dir, as_of)
-    trends = marts.agg_review_trends(m.fct_reviews_plan(m.dim_locations_plan()), as_of)
+    trends = marts.agg_review_trends(m.stg_reviews, m.dim_locations_plan(), as_of)
     return reports.rating_drop_alerts(trends)
 
 
@@ -163,7 +163,7 @@ def stale_listing_worklist(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 def flagged_reviews_by_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of reviews flagged per brand."""
     m = _m(spark, source_dir, as_of)
-    return reports.flagged_reviews_by_brand(m.fct_reviews_plan(m.dim_locations_plan()))
+    return reports.flagged_reviews_by_brand(m.stg_reviews, m.dim_locations_plan())
 
 
 def reviews_after_closure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ SF = data_dir("sf0.01")
 def test_distinct_authors_within_error(spark):
     m = LocationModels(spark, SF)
     fct = m.fct_reviews_plan(m.dim_locations_plan())
-    got = {r.brand: (r.review_count, r.approx_authors) for r in approximate.approx_distinct_authors_by_brand(fct).collect()}
+    est = approximate.approx_distinct_authors_by_brand(m.stg_reviews, m.dim_locations_plan())
+    got = {r.brand: (r.review_count, r.approx_authors) for r in est.collect()}
     exact = {r.brand: (r.n, r.a) for r in fct.where(F.col("place_name").isNotNull()).groupBy(
         F.col("place_name").alias("brand")).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("author_name").alias("a")).collect()}
     assert got.keys() == exact.keys()

@@ -72,5 +72,5 @@ def test_top_brands_in_order(models):
 
 def test_review_trends(models):
     folder, m = models
-    trends = marts.agg_review_trends(m.fct_reviews_plan(m.store_dim()))
+    trends = marts.agg_review_trends(m.stg_reviews, m.store_dim())
     assert_same_rows(trends, duck(folder, marts.AGG_REVIEW_TRENDS_SQL))

@@ -22,7 +22,7 @@ def test_model_plans_stay_in_the_jvm_without_cartesian_joins(spark, scratch_dir)
     m = LocationModels(spark, SF, warehouse=scratch_dir)
     dim = m.dim_locations_plan()
     plans = [dim, m.fct_reviews_plan(dim), m.fct_listing_health_plan(dim), marts.agg_brand_performance(dim),
-             marts.agg_state_summary(dim), marts.agg_review_trends(m.fct_reviews_plan(dim)),
+             marts.agg_state_summary(dim), marts.agg_review_trends(m.stg_reviews, dim),
              reports.state_health_top10(dim), reports.publisher_coverage_gaps(m.stg_places, m.raw("listings"))]
     for df in plans:
         text = _plan(df)

@@ -43,7 +43,7 @@ CASES = {
     "unanswered_negative_reviews": (lambda m, d: reports.unanswered_negative_reviews(_fct_reviews(m, d)),
                                     reports.UNANSWERED_NEGATIVE_REVIEWS_SQL),
     "brand_state_matrix": (lambda m, d: reports.brand_state_matrix(d), reports.BRAND_STATE_MATRIX_SQL),
-    "platform_rating_by_brand": (lambda m, d: reports.platform_rating_by_brand(_fct_reviews(m, d)),
+    "platform_rating_by_brand": (lambda m, d: reports.platform_rating_by_brand(m.stg_reviews, d),
                                  reports.PLATFORM_RATING_BY_BRAND_SQL),
     "publisher_health_summary": (lambda m, d: reports.publisher_health_summary(_fct_listings(m, d)),
                                  reports.PUBLISHER_HEALTH_SUMMARY_SQL),
@@ -58,13 +58,13 @@ CASES = {
                               reports.PUBLISHER_TYPE_HEALTH_SQL),
     "profile_summary_by_state": (lambda m, d: reports.profile_summary_by_state(m.stg_profiles),
                                  reports.PROFILE_SUMMARY_BY_STATE_SQL),
-    "rating_drop_alerts": (lambda m, d: reports.rating_drop_alerts(marts.agg_review_trends(_fct_reviews(m, d))),
+    "rating_drop_alerts": (lambda m, d: reports.rating_drop_alerts(marts.agg_review_trends(m.stg_reviews, d)),
                            reports.RATING_DROP_ALERTS_SQL),
     "response_time_by_platform": (lambda m, d: reports.response_time_by_platform(m.stg_reviews),
                                   reports.RESPONSE_TIME_BY_PLATFORM_SQL),
     "stale_listing_worklist": (lambda m, d: reports.stale_listing_worklist(_fct_listings(m, d)),
                                reports.STALE_LISTING_WORKLIST_SQL),
-    "flagged_reviews_by_brand": (lambda m, d: reports.flagged_reviews_by_brand(_fct_reviews(m, d)),
+    "flagged_reviews_by_brand": (lambda m, d: reports.flagged_reviews_by_brand(m.stg_reviews, d),
                                  reports.FLAGGED_REVIEWS_BY_BRAND_SQL),
     "reviews_after_closure": (lambda m, d: reports.reviews_after_closure(m.stg_reviews, m.stg_places),
                               reports.REVIEWS_AFTER_CLOSURE_SQL),
