@@ -20,6 +20,7 @@ from placepulse.operators.marts import (
     DIM_LOCATIONS_SQL,
     FCT_LISTING_HEALTH_SQL,
     FCT_REVIEWS_SQL,
+    STALE_HOURS,
     attach_brand,
     joined_labels,
 )
@@ -190,14 +191,33 @@ def platform_rating_by_brand(stg_reviews: DataFrame, dim: DataFrame) -> DataFram
     )
 
 
-def publisher_health_summary(fct_listing_health: DataFrame) -> DataFrame:
-    """Listing health and alert counts per publisher."""
-    return fct_listing_health.groupBy("publisher").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        count_where(F.col("listing_health") == "healthy").alias("healthy_listings"),
-        count_where(F.col("is_stale")).alias("stale_listings"),
-        count_where(F.col("has_sync_error")).alias("sync_error_listings"),
-        count_where(F.col("missing_photos")).alias("missing_photo_listings"),
+def publisher_health_summary(stg_listings: DataFrame, dim: DataFrame) -> DataFrame:
+    """Listing health and alert counts per publisher, as over the listing fact table.
+
+    The fact table repeats a listing once per dimension row of its place id (once if none matches), and this
+    summary uses no place column, so listings are counted per place and publisher first and each count is
+    weighted by how many dimension rows hold that place id: only per-place rows meet the dimension.
+    """
+    false = F.lit(False)
+    per_place = stg_listings.groupBy("entity_id", "publisher").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(F.col("listing_health") == "healthy").alias("healthy"),
+        count_where(F.coalesce(F.col("hours_since_sync") > STALE_HOURS, false)).alias("stale"),
+        count_where(F.coalesce(F.col("sync_status") == "ERROR", false)).alias("errors"),
+        count_where(F.coalesce(F.col("photo_count") == 0, false)).alias("no_photos"),
+    )
+    rows_per_id = dim.where(F.col("location_id").isNotNull()).groupBy(F.col("location_id").alias("_loc_id")).agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    weighted = per_place.join(rows_per_id, F.col("entity_id") == F.col("_loc_id"), "left").withColumn(
+        "_k", F.coalesce(F.col("_k"), F.lit(1))
+    )
+    return weighted.groupBy("publisher").agg(
+        F.sum(F.col("n") * F.col("_k")).alias("listing_count"),
+        F.sum(F.col("healthy") * F.col("_k")).alias("healthy_listings"),
+        F.sum(F.col("stale") * F.col("_k")).alias("stale_listings"),
+        F.sum(F.col("errors") * F.col("_k")).alias("sync_error_listings"),
+        F.sum(F.col("no_photos") * F.col("_k")).alias("missing_photo_listings"),
     )
 
 

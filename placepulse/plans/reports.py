@@ -107,7 +107,7 @@ def platform_rating_by_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT
 def publisher_health_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listing health and alert counts per publisher."""
     m = _m(spark, source_dir, as_of)
-    return reports.publisher_health_summary(m.fct_listing_health_plan(m.dim_locations_plan()))
+    return reports.publisher_health_summary(m.stg_listings, m.dim_locations_plan())
 
 
 def monthly_review_volume(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ CASES = {
     "brand_state_matrix": (lambda m, d: reports.brand_state_matrix(d), reports.BRAND_STATE_MATRIX_SQL),
     "platform_rating_by_brand": (lambda m, d: reports.platform_rating_by_brand(m.stg_reviews, d),
                                  reports.PLATFORM_RATING_BY_BRAND_SQL),
-    "publisher_health_summary": (lambda m, d: reports.publisher_health_summary(_fct_listings(m, d)),
+    "publisher_health_summary": (lambda m, d: reports.publisher_health_summary(m.stg_listings, d),
                                  reports.PUBLISHER_HEALTH_SUMMARY_SQL),
     "monthly_review_volume": (lambda m, d: reports.monthly_review_volume(m.stg_reviews),
                               reports.MONTHLY_REVIEW_VOLUME_SQL),
