@@ -7,7 +7,7 @@ state or brand holding a large share of all places never lands whole in one task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
@@ -86,6 +86,44 @@ def listing_hours(stg_listings: DataFrame) -> DataFrame:
     )
 
 
+# Day names accepted in opening-hours objects, short and long, mapped to ISO weekday numbers (Monday = 1).
+WEEKDAYS = {
+    "mon": 1, "monday": 1, "tue": 2, "tues": 2, "tuesday": 2, "wed": 3, "wednesday": 3, "thu": 4, "thur": 4,
+    "thurs": 4, "thursday": 4, "fri": 5, "friday": 5, "sat": 6, "saturday": 6, "sun": 7, "sunday": 7,
+}
+WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+OPEN_CLOSE = r"^\s*(\d{1,2}):(\d{2})\s*-\s*(\d{1,2}):(\d{2})\s*$"
+
+
+def listing_hours_normalized(stg_listings: DataFrame) -> DataFrame:
+    """Opening hours per listing and weekday: one weekday for short and long day names, parsed times.
+
+    ``is_closed`` marks entries written as 'closed'; ``opens_at`` and ``closes_at`` are ``HH:MM`` for entries
+    written as a time range with valid hours and minutes; other texts keep only ``raw_hours``. Day names that
+    are not weekdays give a NULL weekday.
+    """
+    entries = listing_hours(stg_listings)
+    day_map = F.create_map(*[x for k, v in WEEKDAYS.items() for x in (F.lit(k), F.lit(v))])
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    weekday = day_map[F.lower(F.trim(F.col("day")))]
+
+    def hhmm(h: int, m: int) -> Column:
+        hh = F.regexp_extract("hours", OPEN_CLOSE, h).cast("int")
+        mm = F.regexp_extract("hours", OPEN_CLOSE, m).cast("int")
+        ok = F.col("hours").rlike(OPEN_CLOSE) & (hh <= 24) & (mm <= 59)
+        return F.when(ok, F.format_string("%02d:%02d", hh, mm))
+
+    return entries.select(
+        "listing_id",
+        weekday.alias("weekday"),
+        F.when(weekday.isNotNull(), F.element_at(names, weekday)).alias("weekday_name"),
+        F.coalesce(F.lower(F.trim(F.col("hours"))) == "closed", F.lit(False)).alias("is_closed"),
+        hhmm(1, 2).alias("opens_at"),
+        hhmm(3, 4).alias("closes_at"),
+        F.col("hours").alias("raw_hours"),
+    )
+
+
 def listing_age(stg_listings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Staged listings with the calendar days since each was created."""
     return stg_listings.withColumn("days_since_creation", days_between(F.col("created_at"), as_of_date(as_of)))

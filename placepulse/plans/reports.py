@@ -55,6 +55,11 @@ def listing_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.listing_hours(_m(spark, source_dir).stg_listings)
 
 
+def listing_hours_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening hours per listing and weekday with parsed opening and closing times."""
+    return reports.listing_hours_normalized(_m(spark, source_dir).stg_listings)
+
+
 def listing_age(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Staged listings with days since creation."""
     return reports.listing_age(_m(spark, source_dir, as_of).stg_listings, as_of)

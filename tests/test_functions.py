@@ -104,3 +104,17 @@ def test_listing_hours_and_reasons(spark):
     assert entries == sorted([("L1", "mon", "09:00-17:00"), ("L1", "Sat", None), ("L1", "wed", "5"),
                               ("L1", "thu", '{"a":1}'), ("L10", "monday", "10:00-22:00"),
                               ("L10", "tuesday", "closed")], key=repr)
+
+
+def test_listing_hours_normalized(spark):
+    rows = [("L1", '{"mon":"9:00-17:30","Tuesday":"closed","sun":"10:00 - 14:00","xmas":"9-5","wed":"25:00-26:00"}'),
+            ("L2", "{bad"), ("L3", None)]
+    df = spark.createDataFrame(rows, "listing_id string, hours_json string")
+    got = sorted(spark_rows(reports.listing_hours_normalized(df)), key=repr)
+    assert got == sorted([
+        ("L1", 1, "monday", False, "09:00", "17:30", "9:00-17:30"),
+        ("L1", 2, "tuesday", True, None, None, "closed"),
+        ("L1", 7, "sunday", False, "10:00", "14:00", "10:00 - 14:00"),
+        ("L1", None, None, False, None, None, "9-5"),
+        ("L1", 3, "wednesday", False, None, None, "25:00-26:00"),
+    ], key=repr)
