@@ -180,3 +180,15 @@ def test_snapshot_partition_rewrite_keeps_other_dates(spark, scratch_dir):
     again = jobs.monthly_health_snapshots(spark, ODD, [date(2026, 5, 31)], warehouse=scratch_dir)
     assert again.where(F.col("snapshot_date") == F.lit(date(2026, 4, 30))).count() == n_april
     assert again.select("snapshot_date").distinct().count() == 2
+
+
+def test_every_check_finds_the_odd_rows(spark, scratch_dir):
+    m = LocationModels(spark, ODD, warehouse=scratch_dir)
+    tables = checks.built_tables(m)
+    assert quality.check_unique_all(tables).count() > 0
+    assert quality.check_not_null_all(tables).count() > 0
+    assert quality.check_accepted_values(tables["listings"]).count() > 0
+    assert quality.check_valid_ratings(tables["stg_reviews"]).count() > 0
+    assert quality.check_health_score_range(tables["dim_locations"]).count() > 0
+    assert quality.check_orphan_reviews(tables["stg_reviews"], tables["stg_places"]).count() > 0
+    assert quality.check_orphan_listings(tables["listings"], tables["places"]).count() > 0
