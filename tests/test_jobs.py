@@ -189,6 +189,12 @@ def test_every_check_finds_the_odd_rows(spark, scratch_dir):
     assert quality.check_not_null_all(tables).count() > 0
     assert quality.check_accepted_values(tables["listings"]).count() > 0
     assert quality.check_valid_ratings(tables["stg_reviews"]).count() > 0
-    assert quality.check_health_score_range(tables["dim_locations"]).count() > 0
     assert quality.check_orphan_reviews(tables["stg_reviews"], tables["stg_places"]).count() > 0
     assert quality.check_orphan_listings(tables["listings"], tables["places"]).count() > 0
+
+
+def test_health_score_range_check(spark):
+    # Made-up scores on both sides of the range and on its edges.
+    dim = spark.createDataFrame([("a", -3.0), ("b", 0.0), ("c", 100.0), ("d", 100.1), ("e", None)],
+                                "location_id string, overall_health_score double")
+    assert sorted(spark_rows(quality.check_health_score_range(dim))) == [("a", -3.0), ("d", 100.1)]
