@@ -17,3 +17,53 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# At most this many hot keys are split; they are shipped to every task as a small broadcast table.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys whose row count exceeds an even share of ``partitions`` tasks, with the salt buckets each needs.
+
+    ``counts`` holds exact per-key row counts (the location dimension keeps them). A key is hot when it has
+    more rows than the total over ``partitions``; it is split into ``ceil(rows / share)`` buckets, at most
+    ``partitions``. The result has at most ``max_keys`` rows, so it can be broadcast; keys beyond the limit
+    are the smallest hot keys and still join correctly, only without being split.
+    """
+    per_key = counts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
+        F.max(count_col).alias("_rows")
+    )
+    total = per_key.agg(F.sum("_rows")).collect()[0][0] or 0
+    share = max(1, -(-total // max(1, partitions)))
+    hot = (
+        per_key.where(F.col("_rows") > share)
+        .orderBy(F.desc("_rows"))
+        .limit(max_keys)
+        .select("_hot_key", F.least(F.ceil(F.col("_rows") / F.lit(share)), F.lit(partitions)).cast("int").alias("_buckets"))
+    )
+    return hot
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: DataFrame | None) -> DataFrame:
+    """``big`` left-joined to ``small`` on ``big_key = small_key``, with hot keys split over salt buckets.
+
+    Each ``big`` row of a hot key gets a bucket from a hash of the whole row (the same on every retry); the
+    ``small`` rows of that key are copied once per bucket. Other keys use bucket 0 and join as usual, so
+    the result equals the plain left join while no task receives all rows of one key.
+    """
+    if hot is None:
+        return big.join(small, F.col(big_key) == F.col(small_key), "left")
+    hot_b = F.broadcast(hot)
+    b = big.join(hot_b, F.col(big_key) == F.col("_hot_key"), "left")
+    b = b.withColumn(
+        "_salt",
+        F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets")))
+        .otherwise(F.lit(0)).cast("int"),
+    ).drop("_hot_key", "_buckets")
+    s = small.join(hot_b, F.col(small_key) == F.col("_hot_key"), "left")
+    s = s.withColumn(
+        "_salt_s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1))
+    ).drop("_hot_key", "_buckets")
+    joined = b.join(s, (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_salt_s")), "left")
+    return joined.drop("_salt", "_salt_s")

@@ -15,6 +15,7 @@ from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
 from placepulse.functions.dates import week_start
 from placepulse.functions.exact import rounded_mean, rounded_ratio, unit_sum
 from placepulse.functions.scores import CONTACT_COLUMNS, contact_completeness, health_score
+from placepulse.operators.joins import hot_keys, salted_left_join
 from placepulse.operators.metrics import INT_LISTING_HEALTH_SQL, INT_REVIEW_METRICS_SQL, count_where
 from placepulse.operators.sql_text import AS_OF_SQL, count_if_sql, mean_sql, ratio_sql
 from placepulse.operators.staging import STG_LISTINGS_SQL, STG_PLACES_SQL, STG_REVIEWS_SQL
@@ -76,18 +77,28 @@ def dim_locations(stg_places: DataFrame, review_metrics: DataFrame, listing_heal
     )
 
 
+def hot_places(dim: DataFrame, count_col: str, partitions: int) -> DataFrame:
+    """Place ids holding more than an even share of ``partitions`` tasks of reviews or listings.
+
+    The dimension keeps exact per-place counts (``total_reviews``, ``total_listings``), so a stored dimension
+    answers this with a small scan instead of another pass over the fact rows.
+    """
+    return hot_keys(dim.select("location_id", count_col), "location_id", count_col, partitions)
+
+
 def _place_context(dim: DataFrame, *cols: str) -> DataFrame:
     return dim.select(F.col("location_id").alias("_loc_id"), *cols)
 
 
-def fct_reviews(stg_reviews: DataFrame, dim: DataFrame) -> DataFrame:
+def fct_reviews(stg_reviews: DataFrame, dim: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Staged reviews with their place's name, city, state and categories.
 
     A review whose place is unknown keeps its row with NULL context; a place id held by k dimension rows
-    gives k rows, as in any left join.
+    gives k rows, as in any left join. ``hot`` (from :func:`hot_places`) names place ids whose reviews are
+    split over several tasks.
     """
     ctx = _place_context(dim, "place_name", "city", "state", "categories")
-    j = stg_reviews.join(ctx, F.col("entity_id") == F.col("_loc_id"), "left")
+    j = salted_left_join(stg_reviews, ctx, "entity_id", "_loc_id", hot)
     return j.select(
         "review_id", F.col("entity_id").alias("location_id"), "place_name", "city", "state", "categories",
         "platform", "rating", "review_text", "author_name", "review_date", "has_response", "response_text",
@@ -107,7 +118,7 @@ FCT_REVIEWS_SCHEMA = (
 STALE_HOURS = 168
 
 
-def fct_listing_health(stg_listings: DataFrame, dim: DataFrame) -> DataFrame:
+def fct_listing_health(stg_listings: DataFrame, dim: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Staged listings with their place's name, city and state and three alert flags.
 
     City and state come from the place, never from the listing. ``has_sync_error`` ignores the listing
@@ -115,7 +126,7 @@ def fct_listing_health(stg_listings: DataFrame, dim: DataFrame) -> DataFrame:
     """
     ctx = _place_context(dim, "place_name", "city", "state")
     lst = stg_listings.drop("city", "state")
-    j = lst.join(ctx, F.col("entity_id") == F.col("_loc_id"), "left")
+    j = salted_left_join(lst, ctx, "entity_id", "_loc_id", hot)
     false = F.lit(False)
     return j.select(
         "listing_id", F.col("entity_id").alias("location_id"), "place_name", "city", "state", "publisher",

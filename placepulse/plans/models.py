@@ -77,11 +77,18 @@ class LocationModels:
     def dim_locations_plan(self) -> DataFrame:
         return marts.dim_locations(self.stg_places, self.int_review_metrics, self.int_listing_health)
 
-    def fct_reviews_plan(self, dim: DataFrame) -> DataFrame:
-        return marts.fct_reviews(self.stg_reviews, dim)
+    def fct_reviews_plan(self, dim: DataFrame, split_hot: bool = False) -> DataFrame:
+        """Review facts; with ``split_hot`` (for a stored dimension) hot places are salted over tasks."""
+        hot = marts.hot_places(dim, "total_reviews", self.partitions()) if split_hot else None
+        return marts.fct_reviews(self.stg_reviews, dim, hot)
 
-    def fct_listing_health_plan(self, dim: DataFrame) -> DataFrame:
-        return marts.fct_listing_health(self.stg_listings, dim)
+    def fct_listing_health_plan(self, dim: DataFrame, split_hot: bool = False) -> DataFrame:
+        """Listing facts; with ``split_hot`` (for a stored dimension) hot places are salted over tasks."""
+        hot = marts.hot_places(dim, "total_listings", self.partitions()) if split_hot else None
+        return marts.fct_listing_health(self.stg_listings, dim, hot)
+
+    def partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     # stored marts
     def location(self, name: str) -> str:
@@ -99,8 +106,8 @@ class LocationModels:
     def store_marts(self, dim: DataFrame) -> dict[str, DataFrame]:
         """Store the four marts that read the (stored) dimension; returns them as read back."""
         return {
-            "fct_reviews": self.store("fct_reviews", self.fct_reviews_plan(dim)),
-            "fct_listing_health": self.store("fct_listing_health", self.fct_listing_health_plan(dim)),
+            "fct_reviews": self.store("fct_reviews", self.fct_reviews_plan(dim, split_hot=True)),
+            "fct_listing_health": self.store("fct_listing_health", self.fct_listing_health_plan(dim, split_hot=True)),
             "agg_brand_performance": self.store("agg_brand_performance", marts.agg_brand_performance(dim)),
             "agg_state_summary": self.store("agg_state_summary", marts.agg_state_summary(dim)),
         }
@@ -153,13 +160,13 @@ def _with_stored_dim(spark: SparkSession, source_dir: str, as_of) -> tuple[Locat
 def fct_reviews(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build and store the review fact table from the stored dimension."""
     m, dim = _with_stored_dim(spark, source_dir, as_of)
-    return m.store("fct_reviews", m.fct_reviews_plan(dim))
+    return m.store("fct_reviews", m.fct_reviews_plan(dim, split_hot=True))
 
 
 def fct_listing_health(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build and store the listing fact table from the stored dimension."""
     m, dim = _with_stored_dim(spark, source_dir, as_of)
-    return m.store("fct_listing_health", m.fct_listing_health_plan(dim))
+    return m.store("fct_listing_health", m.fct_listing_health_plan(dim, split_hot=True))
 
 
 def agg_brand_performance(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -198,3 +198,29 @@ def test_health_score_range_check(spark):
     dim = spark.createDataFrame([("a", -3.0), ("b", 0.0), ("c", 100.0), ("d", 100.1), ("e", None)],
                                 "location_id string, overall_health_score double")
     assert sorted(spark_rows(quality.check_health_score_range(dim))) == [("a", -3.0), ("d", 100.1)]
+
+
+def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
+    from placepulse.operators.joins import hot_keys, salted_left_join
+
+    # Made-up rows: key "h" holds most rows, "d" is held by two small rows, "x" and NULL match nothing.
+    big = spark.createDataFrame([("h", i) for i in range(900)] + [("a", 1), ("d", 2), ("x", 3), (None, 4)],
+                                "k string, v int")
+    small = spark.createDataFrame([("h", "H"), ("a", "A"), ("d", "D1"), ("d", "D2")], "sk string, name string")
+    counts = big.groupBy("k").count()
+    hot = hot_keys(counts, "k", "count", partitions=8)
+    assert [tuple(r) for r in hot.collect()] == [("h", 8)]
+    plain = big.join(small, F.col("k") == F.col("sk"), "left")
+    salted = salted_left_join(big, small, "k", "sk", hot)
+    assert sorted(spark_rows(salted), key=repr) == sorted(spark_rows(plain), key=repr)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        shuffled = salted_left_join(big, small, "k", "sk", hot)
+        tasks = shuffled.where(F.col("k") == "h").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
+    assert tasks > 1
