@@ -107,9 +107,3 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of each raw table against the declared source schemas."""
     return validate_schemas(spark, {name: read_table(spark, source_dir, name) for name in RAW_TABLES})
 
-
-__all__ = [
-    "build_with_checks", "check_accepted_values", "check_health_score_range", "check_not_null",
-    "check_orphan_listings", "check_orphan_reviews", "check_unique", "check_valid_ratings", "quality_report",
-    "validate_source_schemas",
-]

@@ -7,7 +7,7 @@ import hashlib
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placepulse.functions.clock import DEFAULT_AS_OF
@@ -164,7 +164,7 @@ def listing_status_history(spark: SparkSession, source_dir: str, warehouse: str
     return m.store("listing_status_history", history.listing_status_history(m.raw("listings")))
 
 
-def _ntz(value) -> "F.Column":
+def _ntz(value) -> Column:
     """A wall-clock timestamp as a ``timestamp_ntz`` literal, free of any time-zone conversion."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
