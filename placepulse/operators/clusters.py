@@ -4,7 +4,7 @@ Places and phone keys form a bipartite graph. Labels propagate by alternating tw
 takes the smallest label of its places, every place the smallest label of its phones, until no label
 changes; each component ends labelled with its smallest place id. No pairs of places are ever formed, so a
 head-office number shared by a whole chain costs one edge per place, and each round is a join plus a
-``min`` aggregation that combines partially before its shuffle. Each round's labels are checkpointed to the
+``min`` aggregation that combines partially before its shuffle; the join on such a number is salted. Each round's labels are checkpointed to the
 cluster's checkpoint folder, which keeps lineage short and lets a lost executor recompute only one round.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placepulse.functions.text import phone_key
+from placepulse.operators.joins import hot_keys, salted_left_join
 from placepulse.sources.tables import checkpoint_dir
 
 
@@ -32,12 +33,22 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def connected_places(edges: DataFrame) -> DataFrame:
-    """``(place, label)`` for every place with an edge; ``label`` is the smallest place id of its component."""
+    """``(place, label)`` for every place with an edge; ``label`` is the smallest place id of its component.
+
+    Phone numbers shared by very many places (a chain's head office) are found once from the edge counts,
+    and the join that hands phone labels back to places salts them over several tasks.
+    """
+    spark = edges.sparkSession
     edges = _checkpoint(edges)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = _checkpoint(hot_keys(edges.groupBy("phone").agg(F.count(F.lit(1)).alias("n")), "phone", "n", partitions))
     labels = _checkpoint(edges.select("place").distinct().withColumn("label", F.col("place")))
     while True:
-        phone_labels = edges.join(labels, "place").groupBy("phone").agg(F.min("label").alias("plabel"))
-        candidate = edges.join(phone_labels, "phone").groupBy("place").agg(F.min("plabel").alias("new_label"))
+        phone_labels = edges.join(labels, "place").groupBy(F.col("phone").alias("_pl_phone")).agg(
+            F.min("label").alias("plabel")
+        )
+        handed = salted_left_join(edges, phone_labels, "phone", "_pl_phone", hot)
+        candidate = handed.groupBy("place").agg(F.min("plabel").alias("new_label"))
         updated = _checkpoint(
             labels.join(candidate, "place", "left").select(
                 "place", F.least("label", F.coalesce("new_label", "label")).alias("label")

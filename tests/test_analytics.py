@@ -140,3 +140,14 @@ def test_profile_match_on_tables_is_mostly_consistent(spark):
     profiles = m.raw("business_profiles").where(F.col("gbp_id").isNotNull()).select("gbp_id").distinct().count()
     assert 0.7 * profiles <= n <= profiles
     assert got.groupBy("gbp_id").count().where("count > 1").count() == 0
+
+
+def test_phone_clusters_with_a_hot_head_office_number(spark):
+    # Made-up chain: 300 places share one head-office number, two of them also share a second number
+    # with a place outside the chain, and two unrelated places share a third number.
+    rows = [(f"c{i:03d}", "(800) 555-1000") for i in range(300)]
+    rows += [("c007", "212-555-0001"), ("z1", "212 555 0001"), ("y1", "313-555-0002"), ("y2", "3135550002")]
+    places = spark.createDataFrame(rows, "fsq_place_id string, tel string")
+    got = {tuple(r) for r in clusters.place_duplicate_clusters(places).collect()}
+    chain = {(f"c{i:03d}", "c000", 301) for i in range(300)} | {("z1", "c000", 301)}
+    assert got == chain | {("y1", "y1", 2), ("y2", "y1", 2)}
