@@ -41,7 +41,7 @@ def connected_places(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     edges = _checkpoint(edges)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = _checkpoint(hot_keys(edges.groupBy("phone").agg(F.count(F.lit(1)).alias("n")), "phone", "n", partitions))
+    hot = hot_keys(edges.groupBy("phone").agg(F.count(F.lit(1)).alias("n")), "phone", "n", partitions)
     labels = _checkpoint(edges.select("place").distinct().withColumn("label", F.col("place")))
     while True:
         phone_labels = edges.join(labels, "place").groupBy(F.col("phone").alias("_pl_phone")).agg(

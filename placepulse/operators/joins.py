@@ -23,13 +23,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(
+    counts: DataFrame, key: str, count_col: str, partitions: int, max_keys: int = MAX_HOT_KEYS
+) -> DataFrame | None:
     """Keys whose row count exceeds an even share of ``partitions`` tasks, with the salt buckets each needs.
 
     ``counts`` holds exact per-key row counts (the location dimension keeps them). A key is hot when it has
     more rows than the total over ``partitions``; it is split into ``ceil(rows / share)`` buckets, at most
-    ``partitions``. The result has at most ``max_keys`` rows, so it can be broadcast; keys beyond the limit
-    are the smallest hot keys and still join correctly, only without being split.
+    ``partitions``. The result has at most ``max_keys`` rows, so it is collected once and broadcast; keys
+    beyond the limit are the smallest hot keys and still join correctly, only without being split. Returns
+    None when no key is hot.
     """
     per_key = counts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
         F.max(count_col).alias("_rows")
@@ -41,14 +44,22 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int, max_k
         .orderBy(F.desc("_rows"))
         .limit(max_keys)
         .select("_hot_key", F.least(F.ceil(F.col("_rows") / F.lit(share)), F.lit(partitions)).cast("int").alias("_buckets"))
+        .collect()
     )
-    return hot
+    if not hot:
+        return None
+    key_type = counts.schema[key].dataType.simpleString()
+    return counts.sparkSession.createDataFrame(hot, f"_hot_key {key_type}, _buckets int")
 
 
-def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: DataFrame | None) -> DataFrame:
+def salted_left_join(
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: DataFrame | None,
+    salt_cols: list[str] | None = None,
+) -> DataFrame:
     """``big`` left-joined to ``small`` on ``big_key = small_key``, with hot keys split over salt buckets.
 
-    Each ``big`` row of a hot key gets a bucket from a hash of the whole row (the same on every retry); the
+    Each ``big`` row of a hot key gets a bucket from a hash of ``salt_cols`` (all columns by default; the
+    same on every retry); the
     ``small`` rows of that key are copied once per bucket. Other keys use bucket 0 and join as usual, so
     the result equals the plain left join while no task receives all rows of one key.
     """
@@ -58,7 +69,8 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     b = big.join(hot_b, F.col(big_key) == F.col("_hot_key"), "left")
     b = b.withColumn(
         "_salt",
-        F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets")))
+        F.when(F.col("_buckets").isNotNull(),
+               F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or big.columns)]), F.col("_buckets")))
         .otherwise(F.lit(0)).cast("int"),
     ).drop("_hot_key", "_buckets")
     s = small.join(hot_b, F.col(small_key) == F.col("_hot_key"), "left")

@@ -77,7 +77,7 @@ def dim_locations(stg_places: DataFrame, review_metrics: DataFrame, listing_heal
     )
 
 
-def hot_places(dim: DataFrame, count_col: str, partitions: int) -> DataFrame:
+def hot_places(dim: DataFrame, count_col: str, partitions: int) -> DataFrame | None:
     """Place ids holding more than an even share of ``partitions`` tasks of reviews or listings.
 
     The dimension keeps exact per-place counts (``total_reviews``, ``total_listings``), so a stored dimension
@@ -98,7 +98,7 @@ def fct_reviews(stg_reviews: DataFrame, dim: DataFrame, hot: DataFrame | None =
     split over several tasks.
     """
     ctx = _place_context(dim, "place_name", "city", "state", "categories")
-    j = salted_left_join(stg_reviews, ctx, "entity_id", "_loc_id", hot)
+    j = salted_left_join(stg_reviews, ctx, "entity_id", "_loc_id", hot, ["review_id", "author_name", "review_date"])
     return j.select(
         "review_id", F.col("entity_id").alias("location_id"), "place_name", "city", "state", "categories",
         "platform", "rating", "review_text", "author_name", "review_date", "has_response", "response_text",
@@ -126,7 +126,7 @@ def fct_listing_health(stg_listings: DataFrame, dim: DataFrame, hot: DataFrame |
     """
     ctx = _place_context(dim, "place_name", "city", "state")
     lst = stg_listings.drop("city", "state")
-    j = salted_left_join(lst, ctx, "entity_id", "_loc_id", hot)
+    j = salted_left_join(lst, ctx, "entity_id", "_loc_id", hot, ["listing_id", "updated_at", "last_synced_at"])
     false = F.lit(False)
     return j.select(
         "listing_id", F.col("entity_id").alias("location_id"), "place_name", "city", "state", "publisher",

@@ -208,6 +208,7 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
                                 "k string, v int")
     small = spark.createDataFrame([("h", "H"), ("a", "A"), ("d", "D1"), ("d", "D2")], "sk string, name string")
     counts = big.groupBy("k").count()
+    assert hot_keys(counts.where(F.col("k") != "h"), "k", "count", partitions=2) is None
     hot = hot_keys(counts, "k", "count", partitions=8)
     assert [tuple(r) for r in hot.collect()] == [("h", 8)]
     plain = big.join(small, F.col("k") == F.col("sk"), "left")
