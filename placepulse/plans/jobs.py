@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placepulse.functions.clock import DEFAULT_AS_OF
 from placepulse.functions.dates import month_start
 from placepulse.operators import history, marts, reports, snapshots, staging
+from placepulse.operators.joins import hot_keys
 from placepulse.plans.models import MART_NAMES, VIEW_NAMES, LocationModels
 from placepulse.sources.schemas import LOOKUPS
 from placepulse.sources.tables import default_warehouse, store_table, table_location
@@ -174,7 +175,8 @@ class IncrementalReviewFacts:
 
     Each run takes raw reviews loaded after the high-water mark of the last committed batch, builds their
     fact rows and appends them as a new batch whose log row records the new mark. A run stopped before its
-    log row is written left no visible rows, and the rerun rewrites the same batch folder.
+    log row is written left no visible rows, and the rerun rewrites the same batch folder. Places holding
+    more than an even share of a batch's reviews are salted in the join to their place context.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -196,7 +198,10 @@ class IncrementalReviewFacts:
             F.col("fsq_place_id").alias("location_id"), "place_name", "city", "state",
             marts.joined_labels(F.col("fsq_category_labels")).alias("categories"),
         )
-        facts = marts.fct_reviews(staging.stg_reviews(new, as_of), context)
+        partitions = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_place = new.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
+        hot = hot_keys(per_place, "entity_id", "n", partitions)
+        facts = marts.fct_reviews(staging.stg_reviews(new, as_of), context, hot)
         self.table.commit(facts, kind="append", mark=stats.mark)
         return stats.n
 
