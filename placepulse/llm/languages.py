@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placepulse.sources.raw import read_table
+from placepulse.sources.scratch import materialize
 
 DIMENSIONS = 4096
 CENTROIDS = 3
@@ -134,19 +135,22 @@ def train(
                 documents += 1
                 frequency += counts > 0
                 if in_sample and counts.any():
-                    yield pd.DataFrame({"lang": [lang], "documents": [0], "counts": [counts.astype("f4").tobytes()]})
-        yield pd.DataFrame({"lang": [None], "documents": [documents], "counts": [frequency.astype("f4").tobytes()]})
+                    yield pd.DataFrame({"lang": [lang], "documents": [0], "counts": [counts]})
+        yield pd.DataFrame({"lang": [None], "documents": [documents], "counts": [frequency]})
 
-    rows = labelled.select("text", "lang", drawn.alias("drawn")).mapInPandas(
-        count, "lang string, documents long, counts binary"
+    counted = materialize(
+        labelled.select("text", "lang", drawn.alias("drawn")).mapInPandas(
+            count, "lang string, documents long, counts array<double>"
+        )
     )
-    documents, frequency, sample = 0, np.zeros(DIMENSIONS), {}
-    for row in rows.toLocalIterator():
-        counts = np.frombuffer(row["counts"], dtype="f4")
-        if row["lang"] is None:
-            documents, frequency = documents + row["documents"], frequency + counts
-        else:
-            sample.setdefault(row["lang"], []).append(counts)
+    whole = counted.where(F.col("lang").isNull())
+    documents = whole.agg(F.sum("documents")).first()[0]
+    frequency = np.zeros(DIMENSIONS)
+    for row in whole.select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        frequency[row["pos"]] = row["n"]
+    sample: dict[str, list[np.ndarray]] = {}
+    for row in counted.where(F.col("lang").isNotNull()).toLocalIterator():
+        sample.setdefault(row["lang"], []).append(np.array(row["counts"], dtype="f4"))
     idf = np.log((1 + documents) / (1 + frequency)) + 0.05
     means, languages = [], []
     for lang in sorted(sample):

@@ -173,6 +173,25 @@ def near_duplicate_groups(
     return marked.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id, columns unchanged.
+
+    Of repeated rows one stays.
+    """
+    key = F.xxhash64("doc_id", "text").alias("row_key")
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key).alias("identity")
+    groups = near_duplicate_groups(docs.select(identity, "text"), "identity")
+    kept = materialize(
+        groups.groupBy("component_id").agg(F.count_if(F.col("identity") == F.col("component_id")).alias("times"))
+        .select("component_id.row_key", "times")
+    )
+    whole = docs.select(key, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    found = whole.join(kept, "row_key")
+    if not kept.where("times > 1").isEmpty():
+        found = found.dropDuplicates(["row_key"])
+    return found.select("document.*")
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, fingerprints as 16 hexadecimal digits."""
     groups = near_duplicate_groups(read_table(spark, source_dir, "documents"))
