@@ -36,7 +36,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 def tokenised(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add each document's piece ids and put the text decoded from them in place of the original."""
     vocabulary = pieces.Vocabulary.read(pieces.default_model_path())
-    return pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
+    return pieces.encode_documents(docs, vocabulary, decoded="text")
 
 
 STAGES = [
