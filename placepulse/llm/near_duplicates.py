@@ -119,29 +119,34 @@ def linked_in_group(key: int, members: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(fingerprints: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """``(a, b)``: links between distinct fingerprints that differ in at most ``MAX_DISTANCE`` bits.
+def groups_in_blocks(keyed: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """``(key, members)`` from ``(key, member)``, for keys with several members.
 
-    The links connect exactly the fingerprints that all such pairs would connect.
+    A group of more than ``group_limit`` members is cut into blocks, and every two blocks meet in a row of their
+    own, so all members of a key still meet but no task holds them all.
     """
-    keyed = ring_keys(fingerprints)
     large = (
         keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_limit)
         .select("key", F.ceil(2 * F.col("n") / F.lit(group_limit)).cast("int").alias("blocks"))
     )
-    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     split = (
         keyed.join(materialize(large), "key", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .select("key", "fingerprint", block.alias("own"), other.alias("other"))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
-    )
-    groups = (
-        split.groupBy("key", "low", "high").agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-        .select("key", "members")
+        .select("key", "member", block.alias("own"), other.alias("other"))
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "member")
     )
+    groups = split.groupBy("key", "low", "high").agg(F.collect_list("member").alias("members"))
+    return groups.where(F.size("members") > 1).select("key", "members")
+
+
+def fingerprint_links(fingerprints: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """``(a, b)``: links between distinct fingerprints that differ in at most ``MAX_DISTANCE`` bits.
+
+    The links connect exactly the fingerprints that all such pairs would connect.
+    """
+    groups = groups_in_blocks(ring_keys(fingerprints).withColumnRenamed("fingerprint", "member"), group_limit)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -41,7 +41,7 @@ _MARK = "\u0001"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def _matches(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
+def find_matches(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
     """All matches as ``(kind, start, end, value)``, in code points; ``text`` must not hold the mark."""
     parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
     shift = offset if isinstance(offset, Column) else F.lit(offset)
@@ -101,11 +101,11 @@ def personal_spans(text: Column) -> Column:
         "card": text.rlike("[0-9][ -]?[0-9]"),
         "phone": F.contains(text, F.lit("+")),
     }
-    kinds = [F.when(present[k], F.filter(_matches(text, _PATTERNS[k], k), _valid)).otherwise(_none()) for k in KINDS]
+    kinds = [F.when(present[k], F.filter(find_matches(text, _PATTERNS[k], k), _valid)).otherwise(_none()) for k in KINDS]
     return F.concat(*kinds)
 
 
-def _plain(text: Column) -> Column:
+def without_marks(text: Column) -> Column:
     """``text`` without NULL, and with the mark replaced by another control character of the same length."""
     text = F.coalesce(text, F.lit(""))
     return F.when(F.contains(text, F.lit(_MARK)), F.translate(text, _MARK, "\u0002")).otherwise(text)
@@ -118,9 +118,9 @@ def _neighbours(span: Column) -> Column:
     left = F.substring(text, left_from + 1, span["start"] - left_from)
     right = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
     # A word that the edge of the window may have cut is none.
-    before = F.filter(_matches(left, _WORD, "word", left_from), lambda w: (w["start"] > left_from) | (left_from == 0))
+    before = F.filter(find_matches(left, _WORD, "word", left_from), lambda w: (w["start"] > left_from) | (left_from == 0))
     after = F.filter(
-        _matches(right, _WORD, "word", span["end"]), lambda w: w["end"] < span["end"] + CONTEXT_CHARS
+        find_matches(right, _WORD, "word", span["end"]), lambda w: w["end"] < span["end"] + CONTEXT_CHARS
     )
     words = F.concat(
         F.slice(before, F.greatest(F.size(before) - CONTEXT_WORDS + 1, F.lit(1)), CONTEXT_WORDS),
@@ -149,7 +149,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A NULL text has no spans. Repeated rows each get the same spans. Nothing is found in an empty table.
     """
     found = materialize(
-        docs.select("doc_id", _row_key().alias("row_key"), _plain(F.col("text")).alias("plain"))
+        docs.select("doc_id", _row_key().alias("row_key"), without_marks(F.col("text")).alias("plain"))
         .withColumn("spans", personal_spans(F.col("plain")))
         .withColumn("beside", F.flatten(F.transform("spans", _neighbours)))
         .drop("plain")
