@@ -64,21 +64,26 @@ def passage_starts(hashes: np.ndarray) -> np.ndarray:
     return starts[new & (starts + _SHINGLES <= len(hashes))]
 
 
+def _cut_text(doc_id: int, text: str | None) -> tuple[np.ndarray, ...]:
+    hashes = shingle_hashes(text)
+    starts = passage_starts(hashes)
+    content = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(_SHINGLES if len(starts) else 0):
+        content = (content ^ hashes[starts + i]) * _FACTOR
+        content ^= content >> np.uint64(31)
+    keys = hashes[starts].view(np.int64)
+    return np.full(len(starts), doc_id, dtype=np.int64), starts, keys, content.view(np.int64)
+
+
 def passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, at, key, passage)``: first word, MinHash and content hash of the paragraphs of every whole text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                hashes = shingle_hashes(text)
-                starts = passage_starts(hashes)
-                if len(starts):
-                    content = np.zeros(len(starts), dtype=np.uint64)
-                    for i in range(_SHINGLES):
-                        content = (content ^ hashes[starts + i]) * _FACTOR
-                        content ^= content >> np.uint64(31)
-                    keys = hashes[starts].view(np.int64)
-                    yield pd.DataFrame({"doc_id": doc_id, "at": starts, "key": keys, "passage": content.view(np.int64)})
+            found = [_cut_text(doc_id, text) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)]
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+            if columns:
+                yield pd.DataFrame(dict(zip(("doc_id", "at", "key", "passage"), columns, strict=True)))
 
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     return named.mapInPandas(cut, "doc_id long, at int, key long, passage long")
@@ -89,13 +94,14 @@ def _with_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for text, own in zip(batch["text"], batch["places"], strict=True):
                 hashes = shingle_hashes(text).view(np.int64)
-                rows = [(p["key"], p["passage"], hashes[p["at"] : p["at"] + _SHINGLES]) for p in own]
-                yield pd.DataFrame(
-                    [(key, {"passage": passage, "shingles": s}) for key, passage, s in rows if len(s) == _SHINGLES],
-                    columns=["key", "member"],
-                )
+                for place in own:
+                    shingles = hashes[place["at"] : place["at"] + _SHINGLES]
+                    if len(shingles) == _SHINGLES:
+                        found.append((place["key"], {"passage": place["passage"], "shingles": shingles}))
+            yield pd.DataFrame(found, columns=["key", "member"])
 
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "passage", "at")).alias("places"))
     wanted = docs.select("doc_id", "text").join(materialize(by_document), "doc_id").select("text", "places")
@@ -123,7 +129,7 @@ def similar_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
     varied = shared.groupBy("key").agg(F.min("passage").alias("low"), F.max("passage").alias("high"))
     first = shared.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "at")).alias("place"))
     places = first.join(materialize(varied.where("low != high").select("key")), "key")
-    groups = groups_in_blocks(_with_shingles(docs, places.select("key", "passage", "place.*")), 512)
+    groups = groups_in_blocks(materialize(_with_shingles(docs, places.select("key", "passage", "place.*"))), 512)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
