@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 #   year-month-day, month and day of one or two digits, alone or followed by a space or 'T', a digit, anything
 #   month/day/year
 #   day-Mon-year, with an English three-letter month
-ISO_DATE_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d.*)?$"
-US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-DAY_MONTH_NAME_DATE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
+ISO_DATE_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d.*)?\z"
+US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+DAY_MONTH_NAME_DATE = r"^\d{1,2}-[A-Za-z]{3}-\d{4}\z"
 
 
 def parse_place_date(text: Column) -> Column:

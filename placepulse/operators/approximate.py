@@ -59,11 +59,14 @@ SAMPLE_FRACTION = 0.01
 
 
 def stratified_review_sample(stg_reviews: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 42) -> DataFrame:
-    """A ``fraction`` sample of staged reviews drawn within each platform, independently of row values.
+    """A ``fraction`` sample of staged reviews drawn within each platform, by a hash of the seed and the row.
 
     Every row is kept with probability ``fraction``, so each platform's sample size is binomial around
-    ``fraction`` of its rows. The same seed over the same input files gives the same sample.
+    ``fraction`` of its rows. The same seed over the same rows gives the same sample,
+    however they are stored.
     """
-    return stg_reviews.where(F.rand(seed) < fraction).select(
+    return stg_reviews.where(
+        F.pmod(F.xxhash64(F.lit(seed), *(F.col(c) for c in stg_reviews.columns)), F.lit(1 << 30)) < fraction * (1 << 30)
+    ).select(
         "review_id", "entity_id", "platform", "rating", "review_date"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placepulse.functions.clock import DEFAULT_AS_OF
 from placepulse.operators import approximate, clusters, matching, sentiment
-from placepulse.plans.jobs import source_warehouse
 from placepulse.plans.models import LocationModels
+from placepulse.sources.tables import source_warehouse
 
 
 def _m(spark, source_dir, as_of=DEFAULT_AS_OF) -> LocationModels:

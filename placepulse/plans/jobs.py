@@ -3,10 +3,10 @@ incremental facts and month-end snapshots."""
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date, timedelta
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +16,11 @@ from placepulse.operators import history, marts, reports, snapshots, staging
 from placepulse.operators.joins import hot_keys
 from placepulse.plans.models import MART_NAMES, VIEW_NAMES, LocationModels
 from placepulse.sources.schemas import LOOKUPS
-from placepulse.sources.tables import default_warehouse, store_table, table_location
+from placepulse.sources.scratch import materialize
+from placepulse.sources.tables import read_stored, source_warehouse, store_table, table_location
 from placepulse.sources.versioned import VersionedTable
 
 
-def source_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> str:
-    """A warehouse folder of its own for each source folder, so builds of different inputs never mix."""
-    if warehouse:
-        return warehouse
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
-    name = source_dir.rstrip("/").split("/")[-1].replace(".", "_")
-    return f"{default_warehouse(spark)}/{name}-{tag}"
-
-
 def _models(spark, source_dir, as_of, warehouse) -> LocationModels:
     return LocationModels(spark, source_dir, as_of, source_warehouse(spark, source_dir, warehouse))
 
@@ -83,6 +75,8 @@ def load_lookups(spark: SparkSession, csv_paths: dict[str, str], warehouse: str)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
             .option("encoding", "UTF-8")
+            .option("multiLine", True)
+            .option("escape", '"')
             .csv(path)
         )
     for df in frames.values():
@@ -113,8 +107,11 @@ def partitioned_fact_export(
         .parquet(path)
     )
     exported = spark.read.parquet(path)
-    return exported.groupBy(F.col("review_month").cast("date").alias("review_month")).agg(
-        F.count(F.lit(1)).alias("row_count")
+    # Counted at once, because a later export replaces these files.
+    return materialize(
+        exported.groupBy(F.col("review_month").cast("date").alias("review_month")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
     )
 
 
@@ -237,19 +234,19 @@ def monthly_health_snapshots(
 ) -> DataFrame:
     """Store each place's health score as of every month end, one partition per snapshot date.
 
-    Recomputing some dates replaces only their partitions. Returns the stored table.
+    Recomputing some dates replaces only their rows. Returns the stored table.
     """
     dates = list(snapshot_dates or SNAPSHOT_DATES)
     m = _models(spark, source_dir, DEFAULT_AS_OF, warehouse)
     snaps = snapshots.health_snapshots(m.raw("places"), m.raw("reviews"), m.raw("listings"), dates)
     path = m.location("monthly_health_snapshots")
-    (
-        snaps.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    stored = spark.read.parquet(path)
+    try:
+        kept = read_stored(spark, path).where(~F.col("snapshot_date").cast("date").isin(dates))
+        snaps = snaps.unionByName(kept.withColumn("snapshot_date", F.col("snapshot_date").cast("date")))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    stored = store_table(snaps, path, ["snapshot_date"])
     return stored.select(F.col("snapshot_date").cast("date"), "location_id", "overall_health_score")
 
 

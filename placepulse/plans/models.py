@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placepulse.functions.clock import DEFAULT_AS_OF
 from placepulse.operators import marts, metrics, staging
 from placepulse.sources.raw import read_source, read_table
-from placepulse.sources.tables import default_warehouse, read_stored, store_table, table_location
+from placepulse.sources.tables import read_stored, source_warehouse, store_table, table_location
 
 MART_NAMES = ("dim_locations", "fct_reviews", "fct_listing_health", "agg_brand_performance", "agg_state_summary")
 VIEW_NAMES = ("stg_places", "stg_listings", "stg_reviews", "stg_profiles", "int_review_metrics",
@@ -32,7 +32,7 @@ class LocationModels:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self.warehouse = warehouse or default_warehouse(spark)
+        self.warehouse = source_warehouse(spark, source_dir, warehouse)
 
     # raw tables
     def raw(self, name: str) -> DataFrame:

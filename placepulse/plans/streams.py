@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placepulse.plans.jobs import source_warehouse
 from placepulse.sources.raw import read_table, table_path
-from placepulse.sources.tables import table_location
+from placepulse.sources.tables import source_warehouse, table_location
 from placepulse.sources.versioned import VersionedTable
 from placepulse.streaming import jobs as streaming
 

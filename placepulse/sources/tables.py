@@ -6,9 +6,15 @@ that made them. Paths may be on any Hadoop-compatible file system shared by the
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_FOLDER = "placepulse"
+_BUILD_LOG = "builds"
 
 
 def default_warehouse(spark: SparkSession) -> str:
@@ -21,21 +27,37 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
+def source_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> str:
+    """A warehouse folder of its own for each source folder, so builds of different inputs never mix."""
+    if warehouse:
+        return warehouse
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    name = source_dir.rstrip("/").split("/")[-1].replace(".", "_")
+    return f"{default_warehouse(spark)}/{name}-{tag}"
+
+
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` in full and return the stored rows as read back.
+    """Store ``df`` as the newest build of the table at ``path`` and return the stored rows as read back.
 
-    The write commits as one job, so a rerun after a failure replaces a partial folder with a complete one.
+    Every build has a folder of its own and is entered in the table's log last. So a failed build is never read,
+    and the result stays readable while later builds replace the table.
     """
-    writer = df.write.mode("overwrite")
+    build = f"build-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(f"{path}/{build}")
+    spark = df.sparkSession
+    entry = spark.createDataFrame([(build, time.time_ns())], "build string, stored_at long")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{_BUILD_LOG}")
+    return spark.read.parquet(f"{path}/{build}")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table stored by :func:`store_table`."""
-    return spark.read.parquet(path)
+    """Read the newest build of a table stored by :func:`store_table`."""
+    log = spark.read.parquet(f"{path}/{_BUILD_LOG}")
+    newest = log.agg(F.max_by("build", F.struct("stored_at", "build"))).first()[0]
+    return spark.read.parquet(f"{path}/{newest}")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placepulse.operators import history, marts, metrics, quality, snapshots, staging
 from placepulse.plans import checks, jobs
 from placepulse.plans.models import LocationModels
+from placepulse.sources.tables import read_stored
 from tests.conftest import assert_same_rows, data_dir, duck, spark_rows
 
 SF = data_dir("sf0.01")
@@ -133,7 +134,7 @@ def test_load_lookups_round_trip_and_failure(spark, tmp_path):
     wh = str(tmp_path / "wh")
     got = jobs.load_lookups(spark, {"category_mappings": str(cats), "publisher_list": str(pubs)}, wh)
     assert sorted(spark_rows(got)) == [("category_mappings", 3), ("publisher_list", 1)]
-    stored = spark.read.parquet(f"{wh}/category_mappings")
+    stored = read_stored(spark, f"{wh}/category_mappings")
     assert sorted(spark_rows(stored)) == [(1, "Bistro", "Dining"), (1, "Cafe", "Dining"), (2, "Bar, Pub", "Night")]
     bad = tmp_path / "bad.csv"
     bad.write_text("publisher_id,publisher_name,publisher_type,priority\nx,Google,search,1\n")
@@ -161,8 +162,8 @@ def test_dedupe_and_quarantine_are_stored(spark, scratch_dir):
     n = jobs.dedupe_reviews(spark, ODD, warehouse=scratch_dir).count()
     assert n == duck(ODD, "select count(distinct review_id) from reviews")[0][0]
     jobs.quarantine_reviews(spark, ODD, warehouse=scratch_dir)
-    clean = spark.read.parquet(os.path.join(scratch_dir, "reviews_clean")).count()
-    held = spark.read.parquet(os.path.join(scratch_dir, "reviews_quarantined")).count()
+    clean = read_stored(spark, os.path.join(scratch_dir, "reviews_clean")).count()
+    held = read_stored(spark, os.path.join(scratch_dir, "reviews_quarantined")).count()
     assert clean + held == duck(ODD, "select count(*) from reviews")[0][0]
 
 
@@ -225,3 +226,12 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
         for k, v in zip(keys, old):
             spark.conf.set(k, v)
     assert tasks > 1
+
+
+def test_results_stay_readable_while_other_builds_replace_the_tables(spark, scratch_dir):
+    first = LocationModels(spark, SF, warehouse=scratch_dir).store_dim()
+    expected = first.count()
+    LocationModels(spark, ODD, warehouse=scratch_dir).store_dim()
+    LocationModels(spark, SF, warehouse=scratch_dir).store_dim()
+    assert first.count() == expected
+    assert LocationModels(spark, SF).warehouse != LocationModels(spark, ODD).warehouse
