@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from placepulse.functions.text import fold_name, phone_key
 from placepulse.operators.history import latest_per_key
 
-CELL_DEGREES = 0.002
+# Sides of a cell. Each is longer than the distance limit, up to 70 degrees of latitude.
+LATITUDE_CELL = 0.0025
+LONGITUDE_CELL = 0.007
 MAX_DISTANCE_M = 250.0
 MIN_SCORE = 0.6
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def _cell(deg: Column) -> Column:
-    return F.floor(deg / F.lit(CELL_DEGREES)).cast("bigint")
+def _cell(deg: Column, size: float) -> Column:
+    return F.floor(deg / F.lit(size)).cast("bigint")
 
 
 def _usable(lat: Column, lon: Column) -> Column:
@@ -56,12 +58,12 @@ def profile_place_match(places: DataFrame, profiles: DataFrame) -> DataFrame:
         F.col("longitude").alias("g_lon"), phone_key(F.col("phone")).alias("g_phone"),
         F.explode(offsets).alias("o"),
     ).select(
-        "*", (_cell(F.col("g_lat")) + F.col("o.di")).alias("ci"), (_cell(F.col("g_lon")) + F.col("o.dj")).alias("cj")
+        "*", (_cell(F.col("g_lat"), LATITUDE_CELL) + F.col("o.di")).alias("ci"), (_cell(F.col("g_lon"), LONGITUDE_CELL) + F.col("o.dj")).alias("cj")
     ).drop("o")
     plc = places.where(F.col("fsq_place_id").isNotNull() & _usable(F.col("latitude"), F.col("longitude"))).select(
         "fsq_place_id", F.col("name").alias("p_name"), F.col("latitude").alias("p_lat"),
         F.col("longitude").alias("p_lon"), phone_key(F.col("tel")).alias("p_phone"),
-        _cell(F.col("latitude")).alias("ci"), _cell(F.col("longitude")).alias("cj"),
+        _cell(F.col("latitude"), LATITUDE_CELL).alias("ci"), _cell(F.col("longitude"), LONGITUDE_CELL).alias("cj"),
     ).distinct()
     pairs = prof.join(plc, ["ci", "cj"]).withColumn(
         "distance_m", haversine_m(F.col("g_lat"), F.col("g_lon"), F.col("p_lat"), F.col("p_lon"))
