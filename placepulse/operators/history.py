@@ -34,13 +34,6 @@ def current_listings(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries.select(*LISTING_COLUMNS), "listing_id", ["updated_at", "loaded_at"])
 
 
-def merge_listings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a delivery batch into the current-listings table; older versions never replace newer ones."""
-    incoming = batch.select(*LISTING_COLUMNS)
-    both = incoming if current is None else current.select(*LISTING_COLUMNS).unionByName(incoming)
-    return current_listings(both)
-
-
 def listing_status_history(listings: DataFrame) -> DataFrame:
     """Validity periods of each listing's (listing_status, sync_status) pair, one per change.
 

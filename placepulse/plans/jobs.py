@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placepulse.functions.clock import DEFAULT_AS_OF
-from placepulse.functions.dates import month_start
+from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
+from placepulse.functions.dates import days_between, month_start
 from placepulse.operators import history, marts, reports, snapshots, staging
 from placepulse.operators.joins import hot_keys
 from placepulse.plans.models import MART_NAMES, VIEW_NAMES, LocationModels
@@ -135,25 +135,27 @@ def quarantine_reviews(spark: SparkSession, source_dir: str, warehouse: str | No
 
 
 def upsert_listings_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge delivery batches one after another into the stored current-listings table."""
+    """Merge delivery batches one after another into the stored listings; returns the current listings.
+
+    A batch adds only the newest version of each of its listings. Older versions never replace newer ones, and a
+    batch that is delivered twice changes nothing.
+    """
     table = VersionedTable(spark, table_path)
     for batch in batches:
-        merged = history.merge_listings(table.read(), batch)
-        table.commit(merged, kind="merge")
-    return table.read()
+        table.commit(history.current_listings(batch), kind="append")
+    return history.current_listings(table.read())
 
 
-def upsert_listings(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge all listing deliveries into the stored current-listings table; returns the table.
+def compact_listings(spark: SparkSession, table_path: str) -> None:
+    """Rewrite the stored listings to one row per listing, so that later reads don't meet old versions."""
+    table = VersionedTable(spark, table_path)
+    table.commit(history.current_listings(table.read()), kind="replace")
 
-    Deliveries are merged a load day at a time here, in load order, as a daily job would.
-    """
+
+def upsert_listings(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the listing deliveries of ``source_dir`` into the stored listings; returns the current listings."""
     m = _models(spark, source_dir, DEFAULT_AS_OF, warehouse)
-    listings = m.raw("listings").select(*history.LISTING_COLUMNS)
-    table = VersionedTable(spark, m.location("listings_current"))
-    merged = history.merge_listings(table.read(), listings)
-    table.commit(merged, kind="merge")
-    return table.read()
+    return upsert_listings_batches(spark, m.location("listings_current"), [m.raw("listings")])
 
 
 def listing_status_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -172,8 +174,8 @@ class IncrementalReviewFacts:
 
     Each run takes raw reviews loaded after the high-water mark of the last committed batch, builds their
     fact rows and appends them as a new batch whose log row records the new mark. A run stopped before its
-    log row is written left no visible rows, and the rerun rewrites the same batch folder. Places holding
-    more than an even share of a batch's reviews are salted in the join to their place context.
+    log row is written left no visible rows. Places holding more than an even share of a batch's reviews are
+    salted in the join to their place context. A review's age depends on the day it is read, so it isn't stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -183,7 +185,7 @@ class IncrementalReviewFacts:
         row = self.table.latest()
         return None if row is None else row.mark
 
-    def run(self, reviews: DataFrame, stg_places: DataFrame, as_of=DEFAULT_AS_OF) -> int:
+    def run(self, reviews: DataFrame, stg_places: DataFrame) -> int:
         """Append the facts of reviews loaded after the mark; returns how many raw rows were taken."""
         mark = self.mark()
         new = reviews if mark is None else reviews.where(F.col("loaded_at") > _ntz(mark))
@@ -198,12 +200,16 @@ class IncrementalReviewFacts:
         partitions = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         per_place = new.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
         hot = hot_keys(per_place, "entity_id", "n", partitions)
-        facts = marts.fct_reviews(staging.stg_reviews(new, as_of), context, hot)
+        facts = marts.fct_reviews(staging.stg_reviews(new), context, hot).drop("days_since_review")
         self.table.commit(facts, kind="append", mark=stats.mark)
         return stats.n
 
-    def read(self, schema) -> DataFrame:
-        return self.table.read_all_batches(schema)
+    def read(self, as_of=DEFAULT_AS_OF) -> DataFrame:
+        """The stored facts with each review's age on ``as_of``."""
+        stored = self.table.read()
+        if stored is None:
+            return self.table.spark.createDataFrame([], marts.FCT_REVIEWS_SCHEMA)
+        return stored.withColumn("days_since_review", days_between(F.col("review_date"), as_of_date(as_of)))
 
 
 def incremental_fct_reviews(
@@ -212,8 +218,8 @@ def incremental_fct_reviews(
     """Append newly loaded reviews to the stored review facts; returns the stored table."""
     m = _models(spark, source_dir, as_of, warehouse)
     facts = IncrementalReviewFacts(spark, m.location("fct_reviews_incremental"))
-    facts.run(m.raw("reviews"), m.stg_places, as_of)
-    return facts.read(marts.FCT_REVIEWS_SCHEMA)
+    facts.run(m.raw("reviews"), m.stg_places)
+    return facts.read(as_of)
 
 
 def month_ends(first: date, last: date) -> list[date]:

@@ -28,25 +28,25 @@ def stream_review_metrics(spark: SparkSession, source_dir: str, warehouse: str |
     """Per-place review measures maintained from the review stream; returns the current table."""
     path, checkpoint = _locations(spark, source_dir, "stream_review_metrics", warehouse)
     streaming.start_review_metrics(_stream(spark, source_dir, "reviews"), path, checkpoint)
-    return VersionedTable(spark, path).read()
+    return streaming.review_metrics_table(VersionedTable(spark, path))
 
 
 def stream_weekly_review_counts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Weekly review counts per place from the review stream, late rows included."""
     path, checkpoint = _locations(spark, source_dir, "stream_weekly_review_counts", warehouse)
     streaming.start_weekly_review_counts(_stream(spark, source_dir, "reviews"), path, checkpoint)
-    return VersionedTable(spark, path).read()
+    return streaming.weekly_review_counts_table(VersionedTable(spark, path))
 
 
 def stream_listing_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The current-listings table kept up to date from the listing stream."""
     path, checkpoint = _locations(spark, source_dir, "stream_listing_upsert", warehouse)
     streaming.start_listing_upsert(_stream(spark, source_dir, "listings"), path, checkpoint)
-    return VersionedTable(spark, path).read()
+    return streaming.listings_table(VersionedTable(spark, path))
 
 
 def stream_sync_error_alerts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """One alert per listing version with a sync error, from the listing stream."""
     path, checkpoint = _locations(spark, source_dir, "stream_sync_error_alerts", warehouse)
     streaming.start_sync_error_alerts(_stream(spark, source_dir, "listings"), path, checkpoint)
-    return VersionedTable(spark, path).read()
+    return streaming.sync_error_alerts_table(VersionedTable(spark, path))

@@ -1,26 +1,31 @@
 """Tables that are replaced by new versions or grown by appended batches, safely across failures.
 
-A table is a folder holding one data folder per committed version (or batch) and a small commit log, itself a
-Parquet table that gains one row per commit. Data is written first and the log row second, so a job stopped
-between the two leaves an uncommitted folder that the next attempt overwrites; readers only ever see
-folders named in the log. Everything goes through Spark readers and writers, so the folder may live on any
-file system the cluster shares. Old versions are kept, like the history of any table format.
+A table is a folder holding one data folder per commit and a small commit log, itself a Parquet table that gains one
+row per commit. Data is written to a new folder first and the log row second, so a job stopped between the two leaves
+a folder that no reader ever looks at. Everything goes through Spark readers and writers, so the table may live on
+any file system the cluster shares.
+
+Appending writes only the new rows. Readers that want the newest row of each key take it from :meth:`changes`, and
+:meth:`commit` with ``kind="replace"`` starts the table afresh from a compacted copy.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version bigint, kind string, batch_id bigint, mark timestamp_ntz"
+LOG_SCHEMA = "version bigint, kind string, folder string, writer string, batch_id bigint, mark timestamp_ntz"
+# Column of stored rows that tells which commit wrote them.
+COMMIT_VERSION = "_commit_version"
 
 
 @dataclass
 class VersionedTable:
-    """A table at ``path`` whose current contents are its last committed version."""
+    """A table at ``path`` made of its last replacing commit and everything appended since."""
 
     spark: SparkSession
     path: str
@@ -29,50 +34,46 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.path.rstrip('/')}/_commits"
 
-    def data_path(self, version: int) -> str:
-        return f"{self.path.rstrip('/')}/version={version:09d}"
-
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def commits(self) -> list:
-        """Committed versions in order; the log holds one small row per commit."""
-        return self.log().orderBy("version").collect()
-
     def latest(self):
-        rows = self.log().orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
-
-    def current_version(self) -> int | None:
-        row = self.latest()
-        return None if row is None else row.version
-
-    def read(self, schema=None) -> DataFrame | None:
-        """The current contents, or None before the first commit."""
-        v = self.current_version()
-        if v is None:
-            return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.data_path(v))
-
-    def read_all_batches(self, schema) -> DataFrame:
-        """For an append-only table: the union of all committed batch folders."""
-        paths = [self.data_path(r.version) for r in self.commits()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def committed_batch(self, batch_id: int) -> bool:
-        return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def commit(self, df: DataFrame, kind: str = "replace", batch_id: int | None = None, mark=None) -> int:
-        """Write ``df`` as the next version and record it in the log; returns the version number."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.data_path(version))
-        row = self.spark.createDataFrame([(version, kind, batch_id, mark)], LOG_SCHEMA)
+        return self.log().orderBy(F.desc("version")).first()
+
+    def folders(self) -> list[str]:
+        """Data folders of the current table: those of the last replacing commit and later ones."""
+        log = self.log()
+        start = F.coalesce(F.max(F.when(F.col("kind") == "replace", F.col("version"))).over(Window.partitionBy()), F.lit(0))
+        current = log.select("version", "folder", start.alias("start")).where("version >= start")
+        return [f"{self.path.rstrip('/')}/{row.folder}" for row in current.orderBy("version").collect()]
+
+    def changes(self) -> DataFrame | None:
+        """All current rows with the number of the commit that wrote each; None before the first commit."""
+        folders = self.folders()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read(self) -> DataFrame | None:
+        """All current rows; None before the first commit."""
+        changes = self.changes()
+        return None if changes is None else changes.drop(COMMIT_VERSION)
+
+    def has_batch(self, writer: str, batch_id: int) -> bool:
+        """Whether ``writer`` has committed its batch ``batch_id``."""
+        return not self.log().where((F.col("writer") == writer) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def commit(
+        self, df: DataFrame, kind: str = "replace", writer: str | None = None, batch_id: int | None = None, mark=None
+    ) -> int:
+        """Write ``df`` to a folder of its own and record it in the log; returns the commit's version number."""
+        last = self.latest()
+        version = 0 if last is None else last.version + 1
+        folder = f"data-{uuid.uuid4().hex}"
+        df.withColumn(COMMIT_VERSION, F.lit(version).cast("bigint")).write.parquet(f"{self.path.rstrip('/')}/{folder}")
+        row = self.spark.createDataFrame([(version, kind, folder, writer, batch_id, mark)], LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.log_path)
         return version

@@ -14,7 +14,7 @@ from placepulse.functions.dates import week_start
 from placepulse.functions.exact import rounded_mean
 from placepulse.operators import history, metrics, staging
 from placepulse.sources.versioned import VersionedTable
-from placepulse.streaming.sinks import upsert_groups_sink, versioned_batch_sink
+from placepulse.streaming.sinks import append_sink, newest_groups
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -64,11 +64,28 @@ def sync_error_versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_alerts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch's error versions to the alert table; a version already alerted keeps one row."""
-    incoming = sync_error_versions(batch)
-    both = incoming if current is None else current.unionByName(incoming)
-    return both.groupBy("listing_id", "updated_at").agg(F.min("first_loaded_at").alias("first_loaded_at"))
+def review_metrics_table(table: VersionedTable) -> DataFrame | None:
+    """Current review measures per place, from what :func:`start_review_metrics` has stored."""
+    return newest_groups(table, ["entity_id"])
+
+
+def weekly_review_counts_table(table: VersionedTable) -> DataFrame | None:
+    """Current weekly counts, from what :func:`start_weekly_review_counts` has stored."""
+    return newest_groups(table, ["entity_id", "week_start_date"])
+
+
+def listings_table(table: VersionedTable) -> DataFrame | None:
+    """The current version of each listing, from what :func:`start_listing_upsert` has stored."""
+    stored = table.read()
+    return None if stored is None else history.current_listings(stored)
+
+
+def sync_error_alerts_table(table: VersionedTable) -> DataFrame | None:
+    """One alert per listing version, from what :func:`start_sync_error_alerts` has stored."""
+    stored = table.read()
+    if stored is None:
+        return None
+    return stored.groupBy("listing_id", "updated_at").agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
 
 def start_review_metrics(
@@ -76,7 +93,7 @@ def start_review_metrics(
 ):
     """Keep per-place review measures in the table at ``table_path`` as reviews stream in."""
     spark = reviews.sparkSession
-    sink = upsert_groups_sink(VersionedTable(spark, table_path), ["entity_id"])
+    sink = append_sink(VersionedTable(spark, table_path))
     writer = (
         review_metrics_stream(reviews).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -89,7 +106,7 @@ def start_weekly_review_counts(
 ):
     """Keep weekly review counts per place in the table at ``table_path``, late rows included."""
     spark = reviews.sparkSession
-    sink = upsert_groups_sink(VersionedTable(spark, table_path), ["entity_id", "week_start_date"])
+    sink = append_sink(VersionedTable(spark, table_path))
     writer = (
         weekly_review_counts_stream(reviews).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -100,8 +117,8 @@ def start_weekly_review_counts(
 def start_listing_upsert(
     listings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, processing_time=None
 ):
-    """Merge every micro-batch of listing deliveries into the current-listings table."""
-    sink = versioned_batch_sink(VersionedTable(listings.sparkSession, table_path), history.merge_listings)
+    """Add the newest version of each listing in every micro-batch to the table at ``table_path``."""
+    sink = append_sink(VersionedTable(listings.sparkSession, table_path), history.current_listings)
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now, processing_time)
 
@@ -110,6 +127,6 @@ def start_sync_error_alerts(
     listings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, processing_time=None
 ):
     """Record one alert per listing version with a sync error as listings stream in."""
-    sink = versioned_batch_sink(VersionedTable(listings.sparkSession, table_path), merge_alerts)
+    sink = append_sink(VersionedTable(listings.sparkSession, table_path), sync_error_versions)
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now, processing_time)

@@ -1,8 +1,9 @@
-"""Idempotent micro-batch sinks into versioned tables.
+"""Micro-batch sinks that append to versioned tables.
 
-Each micro-batch is committed to the table together with its batch id. If the query stops after the table
-commit but before Spark records the batch as done, the restarted query replays the same batch id, which the
-sink recognises and skips, so no batch is applied twice and none is lost.
+Each micro-batch adds only its own rows. It is committed together with the id of its streaming query and its batch
+number. If the query stops after the commit but before Spark records the batch as done, the restarted query sends the
+same batch again and the sink skips it. A query with a new checkpoint has a new id, so its batches are never mistaken
+for those of an earlier query.
 """
 
 from __future__ import annotations
@@ -10,38 +11,33 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from placepulse.sources.versioned import VersionedTable
+from placepulse.sources.versioned import COMMIT_VERSION, VersionedTable
 
+_QUERY_ID = "sql.streaming.queryId"
 
-def replace_changed_groups(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of every group in ``changed`` replaced; keys compare NULL-safely."""
-    if current is None:
-        return changed
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(changed.select(*keys), cond, "left_anti")
-    return kept.unionByName(changed)
 
+def newest_groups(table: VersionedTable, keys: list[str]) -> DataFrame | None:
+    """The last committed row of every group (NULL keys included); None before the first commit."""
+    changes = table.changes()
+    if changes is None:
+        return None
+    columns = [c for c in changes.columns if c != COMMIT_VERSION]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), COMMIT_VERSION).alias("_row"))
+    return newest.select("_row.*")
 
-def versioned_batch_sink(
-    table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+
+def append_sink(
+    table: VersionedTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each micro-batch into ``table`` exactly once."""
+    """A ``foreachBatch`` function that appends ``prepare(batch)`` to ``table`` exactly once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.committed_batch(batch_id):
-            return
-        table.commit(merge(table.read(), batch), kind="stream", batch_id=batch_id)
+        writer = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        if writer is None:
+            raise ValueError("this sink takes the micro-batches of a streaming query")
+        if not table.has_batch(writer, batch_id):
+            table.commit(prepare(batch), kind="append", writer=writer, batch_id=batch_id)
 
     return apply
-
-
-def upsert_groups_sink(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """Sink for an aggregation in update mode: each batch carries the full new value of changed groups."""
-    return versioned_batch_sink(table, lambda cur, batch: replace_changed_groups(cur, batch, keys))
-
-
-__all__ = ["replace_changed_groups", "upsert_groups_sink", "versioned_batch_sink"]

@@ -45,7 +45,10 @@ def test_incremental_facts_equal_full_build(spark, scratch_dir):
         facts.run(reviews.where(F.col("loaded_at") < c), m.stg_places)
     facts.run(reviews, m.stg_places)
     assert facts.run(reviews, m.stg_places) == 0
-    assert_same_rows(facts.read(marts.FCT_REVIEWS_SCHEMA), duck(ODD, marts.FCT_REVIEWS_SQL))
+    assert_same_rows(facts.read(), duck(ODD, marts.FCT_REVIEWS_SQL))
+    later = LocationModels(spark, ODD, "2026-12-31 00:00:00", scratch_dir)
+    want = spark_rows(later.fct_reviews_plan(later.dim_locations_plan()))
+    assert_same_rows(facts.read("2026-12-31 00:00:00"), want)
 
 
 def test_snapshots_equal_dimension_at_each_month_end(spark):
