@@ -43,8 +43,12 @@ def to_units(x: Column, scale: int) -> Column:
 
 
 def unit_sum(x: Column, scale: int = 0) -> Column:
-    """Aggregate: the exact sum of ``x`` in ``10**-scale`` units, in a 64-bit buffer."""
-    return F.sum(to_units(x, scale))
+    """Aggregate: the exact sum of ``x`` in ``10**-scale`` units.
+
+    Small units soon fill 64 bits (ratings in units of 10**-9 do at two billion rows), so they are summed as decimals.
+    """
+    units = to_units(x, scale)
+    return F.sum(units.cast("decimal(28,0)") if scale > 6 else units)
 
 
 def rounded_mean(x: Column, places: int, scale: int = 0) -> Column:
@@ -53,7 +57,7 @@ def rounded_mean(x: Column, places: int, scale: int = 0) -> Column:
     ``scale`` is how many decimals the input values carry: 0 for integers, 1 for scores, 2 for rounded
     ratings. Values are converted to whole units first, so the sum is exact whatever the row count.
     """
-    return rounded_ratio(unit_sum(x, scale), F.count(x) * F.lit(10**scale), places)
+    return rounded_ratio(unit_sum(x, scale), F.count(x).cast(_INT) * F.lit(10**scale), places)
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 1) -> Column:

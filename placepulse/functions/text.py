@@ -28,22 +28,21 @@ def phone_key(phone: Column) -> Column:
 def json_shape(text: Column) -> Column:
     """Shape of a JSON text: NULL (missing), 'malformed', 'object', 'empty_object' or 'other'.
 
-    Strict JSON only: double-quoted names and strings, no NaN, no trailing text after the value.
+    Strict JSON only: double-quoted names and strings, no NaN, no trailing text after the value. Spark's parser stops
+    after the first value, so the text is parsed inside two kinds of brackets; only a single whole value fits both.
     """
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-    trailing_ok = F.regexp_like(text, F.lit(r"(?s)^\s*[\[{\"0-9tfn-].*[\]}\"0-9el]\s*$"))
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), HOURS_SCHEMA, STRICT_JSON)
+    valid = F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(parsed.isNull() | ~trailing_ok, "malformed")
-        .when(kind == "OBJECT<>", "empty_object")
-        .when(kind.startswith("OBJECT<"), "object")
-        .otherwise("other")
+        .when(~valid, "malformed")
+        .when(~text.rlike(r"^\s*\{"), "other")
+        .when(text.rlike(r"^\s*\{\s*\}"), "empty_object")
+        .otherwise("object")
     )
 
 
 def hours_entries(text: Column) -> Column:
-    """The entries of a strict JSON object as ``map<string,string>``; NULL for any other text."""
-    return F.when(
-        json_shape(text) == "object", F.from_json(text, HOURS_SCHEMA, STRICT_JSON)
-    )
+    """The entries of a strict JSON object as ``map<string,string>``, repeated names included; else NULL."""
+    return F.when(json_shape(text) == "object", F.from_json(text, HOURS_SCHEMA, STRICT_JSON))

@@ -5,34 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    A larger side is returned as it is, so the planner and adaptive execution choose a shuffled join.
-    The count reads only as far as ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# At most this many hot keys are split; they are shipped to every task as a small broadcast table.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(
-    counts: DataFrame, key: str, count_col: str, partitions: int, max_keys: int = MAX_HOT_KEYS
-) -> DataFrame | None:
+def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int) -> DataFrame | None:
     """Keys whose row count exceeds an even share of ``partitions`` tasks, with the salt buckets each needs.
 
     ``counts`` holds exact per-key row counts (the location dimension keeps them). A key is hot when it has
     more rows than the total over ``partitions``; it is split into ``ceil(rows / share)`` buckets, at most
-    ``partitions``. The result has at most ``max_keys`` rows, so it is collected once and broadcast; keys
-    beyond the limit are the smallest hot keys and still join correctly, only without being split. Returns
-    None when no key is hot.
+    ``partitions``. Fewer keys than ``partitions`` can exceed an even share, so the result is small whatever the
+    data, and it is collected once and broadcast. Returns None when no key is hot.
     """
     per_key = counts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
         F.max(count_col).alias("_rows")
@@ -41,8 +20,6 @@ def hot_keys(
     share = max(1, -(-total // max(1, partitions)))
     hot = (
         per_key.where(F.col("_rows") > share)
-        .orderBy(F.desc("_rows"))
-        .limit(max_keys)
         .select("_hot_key", F.least(F.ceil(F.col("_rows") / F.lit(share)), F.lit(partitions)).cast("int").alias("_buckets"))
         .collect()
     )

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
-from placepulse.functions.dates import days_between, month_start, parse_place_date
+from placepulse.functions.dates import days_between, month_start, parse_place_date, week_start
 from placepulse.functions.exact import rounded_mean, rounded_percent, rounded_ratio, unit_sum
 from placepulse.functions.text import fold_name, hours_entries, json_shape
-from placepulse.operators.joins import broadcast_if_small
 from placepulse.operators.marts import (
     AGG_REVIEW_TRENDS_SQL,
     DIM_LOCATIONS_SQL,
@@ -305,7 +304,7 @@ def category_vertical_summary(places: DataFrame, category_mappings: DataFrame) -
     lookup = category_mappings.select(
         F.col("category_id").cast("string").alias("_lookup_id"), "vertical"
     ).distinct()
-    mapped = elements.join(broadcast_if_small(lookup), F.col("category_id") == F.col("_lookup_id"), "left")
+    mapped = elements.join(lookup, F.col("category_id") == F.col("_lookup_id"), "left")
     return (
         mapped.select("fsq_place_id", F.coalesce("vertical", F.lit("unmapped")).alias("vertical"))
         .distinct()
@@ -317,7 +316,7 @@ def category_vertical_summary(places: DataFrame, category_mappings: DataFrame) -
 def publisher_type_health(stg_listings: DataFrame, publisher_list: DataFrame) -> DataFrame:
     """Listing health per publisher type, mapping listing publishers through the publisher lookup."""
     lookup = publisher_list.select(F.col("publisher_name").alias("_pub"), "publisher_type").distinct()
-    joined = stg_listings.join(broadcast_if_small(lookup), F.col("publisher") == F.col("_pub"), "left")
+    joined = stg_listings.join(lookup, F.col("publisher") == F.col("_pub"), "left")
     return joined.groupBy("publisher_type").agg(
         F.count(F.lit(1)).alias("listing_count"),
         count_where(F.col("listing_health") == "healthy").alias("healthy_listings"),
@@ -353,11 +352,9 @@ def response_time_by_platform(stg_reviews: DataFrame) -> DataFrame:
 
 
 def stale_listing_worklist(fct_listing_health: DataFrame) -> DataFrame:
-    """Live listings not synced for more than a week, longest unsynced first."""
-    return (
-        fct_listing_health.where((F.col("listing_status") == "LIVE") & F.col("is_stale"))
-        .select("listing_id", "location_id", "place_name", "publisher", "hours_since_sync")
-        .orderBy(F.desc("hours_since_sync"), F.asc_nulls_last("listing_id"))
+    """Live listings not synced for more than a week, in no particular order."""
+    return fct_listing_health.where((F.col("listing_status") == "LIVE") & F.col("is_stale")).select(
+        "listing_id", "location_id", "place_name", "publisher", "hours_since_sync"
     )
 
 
@@ -375,6 +372,25 @@ def flagged_reviews_by_brand(stg_reviews: DataFrame, dim: DataFrame) -> DataFram
     )
 
 
+def brand_review_velocity(stg_reviews: DataFrame, dim: DataFrame) -> DataFrame:
+    """Weekly reviews per location of each brand, so that brands of different size can be compared.
+
+    A brand's locations are all its rows of the dimension, closed places and places without reviews included. Reviews
+    are summed per place and week before they meet their brand.
+    """
+    per_place = stg_reviews.groupBy("entity_id", week_start(F.col("review_date")).alias("week_start_date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    weekly = attach_brand(per_place, dim).where(F.col("brand").isNotNull()).groupBy("week_start_date", "brand").agg(
+        F.sum("n").alias("review_count")
+    )
+    locations = dim.groupBy(F.col("place_name").alias("brand")).agg(F.count(F.lit(1)).alias("location_count"))
+    return weekly.join(locations, "brand").select(
+        "week_start_date", "brand", "review_count", "location_count",
+        (F.col("review_count") / F.col("location_count")).alias("reviews_per_location"),
+    )
+
+
 def reviews_after_closure(stg_reviews: DataFrame, stg_places: DataFrame) -> DataFrame:
     """Reviews dated after their place's recorded closing date."""
     closed = stg_places.where(F.col("closed_at").isNotNull() & F.col("fsq_place_id").isNotNull()).select(
@@ -601,6 +617,16 @@ select place_name as brand, cast(count(*) as bigint) as review_count, {count_if_
 from f where place_name is not null group by place_name
 """
 
+BRAND_REVIEW_VELOCITY_SQL = f"""
+with f as ({FCT_REVIEWS_SQL}), d as ({DIM_LOCATIONS_SQL}),
+n as (select place_name, count(*) as location_count from d group by place_name),
+w as (select cast(date_trunc('week', review_date) as date) as week_start_date, place_name, count(*) as review_count
+      from f where place_name is not null group by all)
+select week_start_date, place_name as brand, review_count, location_count,
+    review_count / location_count as reviews_per_location
+from w join n using (place_name)
+"""
+
 REVIEWS_AFTER_CLOSURE_SQL = f"""
 with r as ({STG_REVIEWS_SQL}), p as ({STG_PLACES_SQL})
 select r.review_id, r.entity_id as location_id, p.closed_at, r.review_date,

@@ -16,11 +16,14 @@ def _raw_tables(m: LocationModels) -> dict[str, DataFrame]:
 
 
 def built_tables(m: LocationModels) -> dict[str, DataFrame]:
-    """Raw tables, the staging views the rules read, and the five marts stored for this build."""
+    """Raw tables, the staging views the rules read, the dimension as stored, and the other marts as plans.
+
+    The rules count ids, ratings and NULLs, so the fact tables are never written and review texts never read.
+    """
     tables = _raw_tables(m)
     dim = m.store_dim()
     tables.update(stg_reviews=m.stg_reviews, stg_places=m.stg_places, dim_locations=dim)
-    tables.update(m.store_marts(dim))
+    tables.update(m.mart_plans(dim))
     return tables
 
 

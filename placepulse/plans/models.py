@@ -103,6 +103,15 @@ class LocationModels:
     def store_dim(self) -> DataFrame:
         return self.store("dim_locations", self.dim_locations_plan())
 
+    def mart_plans(self, dim: DataFrame) -> dict[str, DataFrame]:
+        """The four marts that read the (stored) dimension, not stored, so a reader scans only the columns it uses."""
+        return {
+            "fct_reviews": self.fct_reviews_plan(dim),
+            "fct_listing_health": self.fct_listing_health_plan(dim),
+            "agg_brand_performance": marts.agg_brand_performance(dim),
+            "agg_state_summary": marts.agg_state_summary(dim),
+        }
+
     def store_marts(self, dim: DataFrame) -> dict[str, DataFrame]:
         """Store the four marts that read the (stored) dimension; returns them as read back."""
         return {

@@ -171,6 +171,12 @@ def flagged_reviews_by_brand(spark: SparkSession, source_dir: str, as_of=DEFAULT
     return reports.flagged_reviews_by_brand(m.stg_reviews, m.dim_locations_plan())
 
 
+def brand_review_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly reviews per location of each brand."""
+    m = _m(spark, source_dir)
+    return reports.brand_review_velocity(m.stg_reviews, m.dim_locations_plan())
+
+
 def reviews_after_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews dated after their place closed."""
     m = _m(spark, source_dir)

@@ -95,15 +95,18 @@ def test_listing_hours_and_reasons(spark):
         ("L2", "P1", "{}"), ("L3", "P2", "[]"), ("L4", "P2", '"closed"'), ("L5", None, "{bad"),
         ("L6", None, "{'mon': '9-5'}"), ("L7", None, ""), ("L8", None, None), ("L9", None, '{"mon":"x"} junk'),
         ("L10", None, '  {"monday": "10:00-22:00", "tuesday": "closed"}  '),
+        ("L11", None, '{"mon":"x"} {"a":1}'), ("L12", None, '{"mon":"x"}}'), ("L13", None, "5"),
+        ("L14", None, '{"sun":"a","sun":"b"}'), ("L15", None, '1,"b":2'), ("L16", None, "1,2"), ("L17", None, " { } "),
     ]
     listings = spark.createDataFrame(rows, "listing_id string, entity_id string, hours string")
     reasons = {r.listing_id: r.reason for r in reports.invalid_listing_hours(listings).collect()}
     assert reasons == {"L2": "empty", "L3": "not_object", "L4": "not_object", "L5": "malformed", "L6": "malformed",
-                       "L7": "malformed", "L8": "missing", "L9": "malformed"}
+                       "L7": "malformed", "L8": "missing", "L9": "malformed", "L11": "malformed", "L12": "malformed",
+                       "L13": "not_object", "L15": "malformed", "L16": "malformed", "L17": "empty"}
     entries = sorted(spark_rows(reports.listing_hours(listings.withColumnRenamed("hours", "hours_json"))), key=repr)
     assert entries == sorted([("L1", "mon", "09:00-17:00"), ("L1", "Sat", None), ("L1", "wed", "5"),
                               ("L1", "thu", '{"a":1}'), ("L10", "monday", "10:00-22:00"),
-                              ("L10", "tuesday", "closed")], key=repr)
+                              ("L10", "tuesday", "closed"), ("L14", "sun", "a"), ("L14", "sun", "b")], key=repr)
 
 
 def test_listing_hours_normalized(spark):

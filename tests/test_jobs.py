@@ -178,6 +178,13 @@ def test_not_null_counts_per_table_in_one_pass(spark):
     assert spark_rows(quality.check_not_null(df.where("review_id is not null"), "review_id", "reviews")) == []
 
 
+def test_rules_read_no_review_texts_and_store_no_facts(spark, scratch_dir):
+    tables = checks.built_tables(LocationModels(spark, ODD, warehouse=scratch_dir))
+    for result in (quality.check_unique_all(tables), quality.check_not_null_all(tables)):
+        assert "review_text" not in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted(os.listdir(scratch_dir)) == ["dim_locations"]
+
+
 def test_snapshot_partition_rewrite_keeps_other_dates(spark, scratch_dir):
     first = jobs.monthly_health_snapshots(spark, ODD, [date(2026, 4, 30), date(2026, 5, 31)], warehouse=scratch_dir)
     n_april = first.where(F.col("snapshot_date") == F.lit(date(2026, 4, 30))).count()

@@ -66,6 +66,8 @@ CASES = {
                                reports.STALE_LISTING_WORKLIST_SQL),
     "flagged_reviews_by_brand": (lambda m, d: reports.flagged_reviews_by_brand(m.stg_reviews, d),
                                  reports.FLAGGED_REVIEWS_BY_BRAND_SQL),
+    "brand_review_velocity": (lambda m, d: reports.brand_review_velocity(m.stg_reviews, d),
+                              reports.BRAND_REVIEW_VELOCITY_SQL),
     "reviews_after_closure": (lambda m, d: reports.reviews_after_closure(m.stg_reviews, m.stg_places),
                               reports.REVIEWS_AFTER_CLOSURE_SQL),
     "dedupe_reviews": (lambda m, d: reports.dedupe_reviews(m.raw("reviews")), reports.DEDUPE_REVIEWS_SQL),
