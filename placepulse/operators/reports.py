@@ -14,6 +14,7 @@ from placepulse.functions.clock import DEFAULT_AS_OF, as_of_date
 from placepulse.functions.dates import days_between, month_start, parse_place_date, week_start
 from placepulse.functions.exact import rounded_mean, rounded_percent, rounded_ratio, unit_sum
 from placepulse.functions.text import fold_name, hours_entries, json_shape
+from placepulse.operators.joins import salted_left_join
 from placepulse.operators.marts import (
     AGG_REVIEW_TRENDS_SQL,
     DIM_LOCATIONS_SQL,
@@ -425,10 +426,13 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(reviews: DataFrame, places: DataFrame) -> DataFrame:
-    """Raw reviews with ``reasons``: every rule the row fails (empty for a clean row)."""
+def quarantine_reasons(reviews: DataFrame, places: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Raw reviews with ``reasons``: every rule the row fails (empty for a clean row).
+
+    ``hot`` names place ids whose reviews are split over several tasks.
+    """
     ids = places.select(F.col("fsq_place_id").alias("_place_id")).where(F.col("_place_id").isNotNull()).distinct()
-    flagged = reviews.join(ids, F.col("entity_id") == F.col("_place_id"), "left")
+    flagged = salted_left_join(reviews, ids, "entity_id", "_place_id", hot, ["review_id", "author_name", "loaded_at"])
     rating = F.col("rating")
     reasons = F.array_compact(F.array(
         F.when(F.col("review_id").isNull(), F.lit("missing_id")),

@@ -124,14 +124,16 @@ def dedupe_reviews(spark: SparkSession, source_dir: str, warehouse: str | None =
 def quarantine_reviews(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split raw reviews into a clean table and a quarantine table tagged with every failed rule.
 
-    Both tables come from the same tagging plan; every raw row lands in exactly one of them. Returns the
-    quarantined rows, one per row and reason.
+    Rows are tagged once, with the reviews of hot places split over several tasks, and every raw row lands in exactly
+    one of the tables. Returns the quarantined rows, one per row and reason.
     """
     m = _models(spark, source_dir, DEFAULT_AS_OF, warehouse)
-    tagged = reports.quarantine_reasons(m.raw("reviews"), m.raw("places"))
+    reviews = m.raw("reviews")
+    per_place = reviews.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(per_place, "entity_id", "n", m.partitions())
+    tagged = materialize(reports.quarantine_reasons(reviews, m.raw("places"), hot))
     m.store("reviews_clean", reports.clean_rows(tagged))
-    m.store("reviews_quarantined", tagged.where(F.size("reasons") > 0))
-    return reports.quarantined_rows(m.stored("reviews_quarantined"))
+    return reports.quarantined_rows(m.store("reviews_quarantined", tagged.where(F.size("reasons") > 0)))
 
 
 def upsert_listings_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
