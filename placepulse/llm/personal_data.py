@@ -21,7 +21,7 @@ from placepulse.sources.scratch import materialize
 # Words on either side of an entity that are taken as its context, searched within so many characters.
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 120
-# Different contexts in which a word must have been seen with an entity before it is judged.
+# Times that a word must have been seen with an entity before it is judged. Copies of a text count like any other.
 MIN_CONTEXTS = 2
 GENERALISE_FROM = 0.95
 REMOVE_FROM = 0.98
@@ -111,8 +111,14 @@ def without_marks(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_MARK)), F.translate(text, _MARK, "\u0002")).otherwise(text)
 
 
+def _entity(span: Column) -> Column:
+    """What names the entity, however its number or address is written."""
+    name = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
+    return F.xxhash64(span["kind"], name)
+
+
 def _neighbours(span: Column) -> Column:
-    """Words beside an entity, with what names the entity and what tells this context from copies of it."""
+    """Words beside an entity, with what names the entity."""
     text, spans = F.col("plain"), F.col("spans")
     left_from = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
     left = F.substring(text, left_from + 1, span["start"] - left_from)
@@ -127,12 +133,11 @@ def _neighbours(span: Column) -> Column:
         F.slice(after, 1, CONTEXT_WORDS),
     )
     free = F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    name = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-    entity, context = F.xxhash64(span["kind"], name), F.xxhash64(left, right)
+    entity = _entity(span)
     return F.transform(
         free,
         lambda w: F.struct(
-            entity.alias("entity"), context.alias("context"), F.lower(w["value"]).alias("word"),
+            entity.alias("entity"), F.lower(w["value"]).alias("word"),
             w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"),
         ),
     )
@@ -153,16 +158,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .withColumn("spans", personal_spans(F.col("plain")))
         .withColumn("beside", F.flatten(F.transform("spans", _neighbours)))
         .drop("plain")
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    beside = found.select("row_key", F.explode("beside").alias("w")).select("row_key", "w.*")
+    beside = found.select("row", "row_key", F.explode("beside").alias("w")).select("row", "row_key", "w.*")
+    # A word between two mentions of an entity is seen with it twice, but is one word.
     together = materialize(
-        beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("together"))
-        .where(F.col("together") >= MIN_CONTEXTS)
+        beside.groupBy("row", "entity", "word", "start").agg(F.count(F.lit(1)).alias("mentions"))
+        .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"), F.sum("mentions").alias("mentions"))
+        .where(F.col("mentions") >= MIN_CONTEXTS)
+    )
+    entities = (
+        found.select(F.explode("spans").alias("span")).groupBy(_entity(F.col("span")).alias("entity"))
+        .agg(F.count(F.lit(1)).alias("entity_seen"))
     )
-    entities = beside.groupBy("entity").agg(F.count_distinct("context").alias("entity_seen"))
     words = materialize(
-        docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({_WORD})"))).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("word_seen"))
+        docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"({_WORD})"))).alias("word"))
+        .groupBy(F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("word_seen"))
     )
     corpus_words = words.agg(F.sum("word_seen")).first()[0] or 1
     information = F.log(F.lit(corpus_words) / F.col("entity_seen"))

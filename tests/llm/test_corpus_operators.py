@@ -89,6 +89,14 @@ def test_words_that_reveal_a_person_are_found(spark):
     assert {s["value"] for r in found.collect() for s in r.revealing} == {"zanzibarian"}
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # Made up for this test.
+    shared = f"{words(60, 1)} zanzibarian +1 (234) 555-0100 {words(60, 2)}"
+    found = personal_data.find_personal_data(documents(spark, [shared] * 30 + [words(60, 50 + i) for i in range(40)]))
+    revealing = [{s["value"] for s in r.revealing} for r in found.collect() if r.doc_id < 30]
+    assert all("zanzibarian" in own for own in revealing)
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, [words(1 + i % 40, i) for i in range(900)] + [None, ""])
     rows = mixing.mix_documents(docs).collect()
