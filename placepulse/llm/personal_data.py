@@ -5,7 +5,7 @@ enough: a word that appears in the corpus almost only beside one person's number
 much a word discloses is estimated from the corpus, as in information-theoretic sanitisation: the pointwise mutual
 information of the word and the entity, as a share of the information in the entity itself. Near 1, whoever reads
 the word knows the entity. Above ``GENERALISE_FROM`` such a word is replaced by its kind, above ``REMOVE_FROM`` it is
-taken out.
+taken out, wherever in the corpus it stands.
 
 Words are counted over the whole corpus. Everything runs in Spark SQL expressions.
 """
@@ -41,7 +41,7 @@ _MARK = "\u0001"
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def find_matches(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
+def find_matches(text: Column, pattern: str | Column, kind: str, offset: Column | int = 0) -> Column:
     """All matches as ``(kind, start, end, value)``, in code points; ``text`` must not hold the mark."""
     parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
     shift = offset if isinstance(offset, Column) else F.lit(offset)
@@ -137,8 +137,7 @@ def _neighbours(span: Column) -> Column:
     return F.transform(
         free,
         lambda w: F.struct(
-            entity.alias("entity"), F.lower(w["value"]).alias("word"),
-            w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"),
+            entity.alias("entity"), F.lower(w["value"]).alias("word"), w["start"].alias("start"),
         ),
     )
 
@@ -147,6 +146,25 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(row_key, revealing)``: every place in ``docs`` where one of ``words`` (``word, kind``) stands, in any case."""
+    every = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({_WORD})")))
+    written = docs.select(_row_key().alias("row_key"), F.explode(every).alias("written"))
+    named = materialize(
+        written.join(words, F.lower("written") == F.col("word")).groupBy("row_key")
+        .agg(F.collect_set(F.struct("written", "kind")).alias("named"))
+    )
+    # Only letters stand in a word, so it is its own pattern.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("named.written", "|"), F.lit(r")(?!\p{L})"))
+    kinds = F.map_from_entries("named")
+    places = F.transform(
+        find_matches(F.col("plain"), pattern, "word"),
+        lambda w: F.struct(F.element_at(kinds, w["value"]).alias("kind"), w["start"], w["end"], w["value"]),
+    )
+    texts = docs.select(_row_key().alias("row_key"), without_marks(F.col("text")).alias("plain"))
+    return texts.join(named, "row_key").select("row_key", places.cast(f"array<{_SPAN}>").alias("revealing"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key`` (a hash of id and text), ``spans`` found by form and, from the
     corpus, ``revealing`` words: arrays of ``(kind, start, end, value)`` in code points, ends exclusive.
@@ -160,7 +178,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .drop("plain")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    beside = found.select("row", "row_key", F.explode("beside").alias("w")).select("row", "row_key", "w.*")
+    beside = found.select("row", F.explode("beside").alias("w")).select("row", "w.*")
     # A word between two mentions of an entity is seen with it twice, but is one word.
     together = materialize(
         beside.groupBy("row", "entity", "word", "start").agg(F.count(F.lit(1)).alias("mentions"))
@@ -177,20 +195,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     corpus_words = words.agg(F.sum("word_seen")).first()[0] or 1
     information = F.log(F.lit(corpus_words) / F.col("entity_seen"))
+    kind = F.when(F.max("disclosure") >= REMOVE_FROM, F.lit("removed")).otherwise(F.lit("generalised"))
     disclosing = materialize(
         together.join(words, "word").join(entities, "entity")
         .withColumn("disclosure", 1 + F.log(F.col("together") / F.col("word_seen")) / information)
         .where(F.col("disclosure") >= GENERALISE_FROM)
-        .select("entity", "word", "disclosure")
+        .groupBy("word").agg(kind.alias("kind"))
     )
-    kind = F.when(F.max("disclosure") >= REMOVE_FROM, F.lit("removed")).otherwise(F.lit("generalised"))
-    revealing = (
-        beside.join(disclosing, ["entity", "word"]).groupBy("row_key", "start", "end", "value").agg(kind.alias("kind"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("revealing"))
+    revealing = materialize(_occurrences(docs, disclosing).dropDuplicates(["row_key"]))
+    free = F.filter(
+        "revealing", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
     )
-    return found.join(materialize(revealing), "row_key", "left").select(
-        "doc_id", "row_key", "spans", F.coalesce("revealing", _none()).alias("revealing")
+    return found.join(revealing, "row_key", "left").select(
+        "doc_id", "row_key", "spans", F.coalesce(F.sort_array(free), _none()).alias("revealing")
     )
 
 

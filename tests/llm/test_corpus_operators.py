@@ -97,6 +97,17 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert all("zanzibarian" in own for own in revealing)
 
 
+def test_revealing_words_are_masked_wherever_they_stand(spark):
+    # Made up for this test.
+    texts = [f"call zanzibarian +1 (234) 555-0100 {words(9, i)}" for i in range(60)]
+    texts[0] += f" {words(60, 98)} Zanzibarian, zanzibarians."
+    texts += [f"{words(60, 200 + i)} call" for i in range(200)]
+    texts.append(f"{words(60, 99)} ZANZIBARIAN")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, texts)).collect()}
+    assert not [i for i, text in clean.items() if re.search(r"\bzanzibarian\b", text, re.IGNORECASE)]
+    assert clean[0].endswith("zanzibarians.")
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, [words(1 + i % 40, i) for i in range(900)] + [None, ""])
     rows = mixing.mix_documents(docs).collect()
