@@ -49,9 +49,13 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 
 def passage_starts(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash among every ``SPACING`` neighbours that have a whole passage after them."""
+    """Places of the smallest hash among every ``SPACING`` neighbours that have a whole passage after them.
+
+    A text of ``PASSAGE_WORDS`` words or more has at least one.
+    """
     if len(hashes) < _SHINGLES:
         return np.empty(0, dtype=np.int64)
+    hashes = hashes[: len(hashes) - _SHINGLES + 1]
     width = min(SPACING, len(hashes))
     found = []
     for start in range(0, len(hashes) - width + 1, _AT_ONCE):
@@ -61,7 +65,7 @@ def passage_starts(hashes: np.ndarray) -> np.ndarray:
     # Text that repeats itself has the same smallest hash again and again; the first is enough.
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (hashes[starts[1:]] != hashes[starts[:-1]]) | (np.diff(starts) >= SPACING)
-    return starts[new & (starts + _SHINGLES <= len(hashes))]
+    return starts[new]
 
 
 def _cut_text(doc_id: int, text: str | None) -> tuple[np.ndarray, ...]:

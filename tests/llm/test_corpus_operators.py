@@ -168,6 +168,14 @@ def test_repeated_passages_are_found_inside_other_text(spark):
     assert all(p.remove == (i > 0) for i, own in found.items() for p in own)
 
 
+def test_every_text_as_long_as_a_passage_has_one():
+    for n in range(24, 100):
+        for seed in range(5):
+            hashes = repeated_passages.shingle_hashes(words(n, seed))
+            starts = repeated_passages.passage_starts(hashes)
+            assert len(starts) and starts.max() + 24 <= n
+
+
 def test_models_hold_out_their_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
