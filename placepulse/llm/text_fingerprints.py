@@ -7,7 +7,8 @@ collisions negligible.
 
 A document's fingerprint keeps the hash of the whole text, and short hashes of its first and last ``k`` characters
 for ``k`` growing by steps of about a tenth. Two fingerprints then tell how much of their texts agrees at both
-ends, without the texts.
+ends, without the texts. For what agrees between changes, it also keeps the smallest hashes among all spans of
+``SPAN`` characters: the share of them that two texts have in common estimates how many spans they share.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ _PRIMES = (2147483647, 2147483629)
 _BASES = (1103515245, 845173621)
 STEPS_PER_DOUBLING = 8
 _SHORT_DIGITS = 6
+# Characters of a span, and how many of the smallest span hashes are kept.
+SPAN = 16
+SPANS_KEPT = 64
+_SPAN_DIGITS = 8
 
 
 class _Powers:
@@ -84,8 +89,18 @@ def _lengths(size: int) -> np.ndarray:
     return lengths[lengths <= size]
 
 
+def smallest_spans(hashes: PrefixHashes) -> np.ndarray:
+    """The ``SPANS_KEPT`` smallest different hashes among all spans of ``SPAN`` characters, ascending."""
+    starts = np.arange(max(0, hashes.size - SPAN + 1))
+    # Multiplying spreads the hashes evenly, so that the smallest ones are a fair sample of the spans.
+    mixed = hashes.spans(starts, starts + SPAN).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    found = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - 4 * _SPAN_DIGITS)
+    small = np.unique(found[found <= (4 * SPANS_KEPT << 4 * _SPAN_DIGITS) // max(1, len(found))])
+    return (small if len(small) >= SPANS_KEPT else np.unique(found))[:SPANS_KEPT]
+
+
 def fingerprint(text: str | None) -> str:
-    """``size-whole-starts-ends``, all hexadecimal. Equal texts have equal fingerprints; NULL counts as empty."""
+    """``size-whole-starts-ends-spans``, all hexadecimal. Equal texts have equal fingerprints; NULL counts as empty."""
     hashes = PrefixHashes(text)
     n = hashes.size
     whole = int(hashes.spans(0, n)) if n else 0
@@ -93,7 +108,8 @@ def fingerprint(text: str | None) -> str:
     short = (1 << (4 * _SHORT_DIGITS)) - 1
     ends = [hashes.spans(np.zeros_like(lengths), lengths), hashes.spans(n - lengths, np.full_like(lengths, n))]
     texts = ["".join(f"{x:0{_SHORT_DIGITS}x}" for x in (e & short).tolist()) for e in ends]
-    return f"{n:x}-{whole:016x}-{texts[0]}-{texts[1]}"
+    spans = "".join(f"{x:0{_SPAN_DIGITS}x}" for x in smallest_spans(hashes).tolist())
+    return f"{n:x}-{whole:016x}-{texts[0]}-{texts[1]}-{spans}"
 
 
 def _agreement(a: str, b: str, size: int) -> float:
@@ -111,15 +127,27 @@ def _agreement(a: str, b: str, size: int) -> float:
     return (lengths[low - 1] + following) / 2
 
 
+def _shared_spans(a: str, b: str) -> float:
+    """Estimated share of the spans of two texts together that stand in both."""
+    one, other = ({x[i : i + _SPAN_DIGITS] for i in range(0, len(x), _SPAN_DIGITS)} for x in (a, b))
+    smallest = sorted(one | other)[:SPANS_KEPT]
+    return sum(x in one and x in other for x in smallest) / max(1, len(smallest))
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that two texts have in common at their start and end; 1 only for equal texts."""
+    """Share of the longer text that two texts have in common; 1 only for equal texts.
+
+    It is what agrees at their start and end or, if that is more, what the spans they share make up.
+    """
     if a == b:
         return 1.0
-    (a_size, _, a_starts, a_ends), (b_size, _, b_starts, b_ends) = a.split("-"), b.split("-")
+    (a_size, _, a_starts, a_ends, a_spans), (b_size, _, b_starts, b_ends, b_spans) = a.split("-"), b.split("-")
     sizes = int(a_size, 16), int(b_size, 16)
     if not min(sizes):
         return 0.0
     shared = _agreement(a_starts, b_starts, min(sizes)) + _agreement(a_ends, b_ends, min(sizes))
+    both = _shared_spans(a_spans, b_spans)
+    shared = max(shared, both / (1 + both) * sum(sizes))
     return float(min(shared, min(sizes), max(sizes) - 1) / max(sizes))
 
 

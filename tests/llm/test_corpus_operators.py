@@ -160,6 +160,14 @@ def test_longest_common_extension_equals_brute_force():
     assert text_fingerprints.fingerprint(None) == text_fingerprints.fingerprint("")
 
 
+def test_changes_at_both_ends_leave_texts_alike():
+    text = words(900, 5)
+    edited = text.replace(" ", " changed ", 1)[:-20] + " changed " + text[-20:]
+    one, other, unrelated = map(text_fingerprints.fingerprint, (text, edited, words(900, 6)))
+    assert text_fingerprints.likeness(one, other) > 0.9
+    assert text_fingerprints.likeness(one, unrelated) < 0.1
+
+
 def test_repeated_passages_are_found_inside_other_text(spark):
     shared = words(60, 77)
     texts = [f"{words(80, i)} {shared} {words(50, 200 + i)}" for i in range(5)] + [words(200, 400), None, "", "the " * 500]
