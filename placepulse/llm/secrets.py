@@ -1,6 +1,7 @@
 """Scanning texts for secrets, with a random forest that removes false positives.
 
-Every long run of key-like characters with a digit is a candidate. Most are harmless: checksums, ids, paths. A random
+Every long run of key-like characters with a digit is a candidate, and so is whatever is assigned to a name like
+``password`` or ``API_KEY``, of any length. Most are harmless: checksums, ids, paths. A random
 forest judges each by its length, how often the kind of character changes, how much of it is dictionary words, the
 path it is from and the words beside it. It learns from labelled findings.
 """
@@ -21,7 +22,15 @@ DICTIONARY_WORDS = 2000
 TREES = 30
 NEIGHBOUR_CHARS = 40
 
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+_SECRET_NAME = "token|secret|passw|pwd|api.?key|access.?key|auth(?!or)|credential"
+_ASSIGNED = rf"(?i:{_SECRET_NAME})[A-Za-z0-9_.-]{{0,20}}[\"']?\s{{0,3}}(?:=>|:=|[:=])\s{{0,3}}"
+# What is assigned comes first, in quotes or without. The short condition before it spares most places the long one.
+# An equals sign ends a name; in a run it can only be padding.
+_CANDIDATE = (
+    rf"(?<=[:=>]\s{{0,3}}[\"'])(?<={_ASSIGNED}[\"'])[^\"'\n]++(?=[\"'])"
+    rf"|(?<=[:=>]\s{{0,3}}[\"']?)(?<={_ASSIGNED}[\"']?)[^\s\"'&;,=:>][^\s\"'&;,]*(?<!\.)"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+)
 _MEASURES = [
     "length", "changes", "digits", "capitals", "different", "dictionary", "test_path", "named_secret", "named_hash",
     "assigned", "quoted",
@@ -35,7 +44,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     """
     kept = [F.col(f"`{c}`") for c in texts.columns if c not in ("text", "plain", "found")]
     plain = texts.select(*kept, without_marks(F.col("text")).alias("plain"))
-    found = F.filter(find_matches(F.col("plain"), _CANDIDATE, "secret"), lambda m: m["value"].rlike("[0-9]"))
+    found = F.filter(find_matches(F.col("plain"), _CANDIDATE, "secret"), lambda m: m["end"] > m["start"])
     has_any = F.col("plain").rlike(_CANDIDATE)
     near = F.transform(
         found,
@@ -63,7 +72,7 @@ def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
     covered = F.length(F.array_join(known, "")) / size
     flags = {
         "test_path": path.rlike("test|example|sample|fixture|docs?/"),
-        "named_secret": before.rlike(r"(token|secret|passw|pwd|api.?key|access.?key|auth|credential)[^\n]{0,12}$"),
+        "named_secret": before.rlike(rf"({_SECRET_NAME})[^\n]{{0,12}}$"),
         "named_hash": before.rlike(r"(commit|sha|md5|checksum|digest|revision|uuid|etag|build)[^\n]{0,12}$"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$"),
         "quoted": before.rlike("[\"']$"),

@@ -18,6 +18,7 @@ from placepulse.llm import (
     pieces,
     quality,
     repeated_passages,
+    secrets,
     text_fingerprints,
     vector_search,
 )
@@ -168,6 +169,22 @@ def test_changes_at_both_ends_leave_texts_alike():
     assert text_fingerprints.likeness(one, unrelated) < 0.1
 
 
+def test_assigned_secrets_are_candidates_without_their_names(spark):
+    # Made up for this test: no real secret.
+    texts = {
+        "TOKEN=24be64cd0f1e8a7b24be64cd": "24be64cd0f1e8a7b24be64cd",
+        "https://example.org/?x=1&api_key=Zq8rT2&y=2": "Zq8rT2",
+        "DB_PASSWORD=hunter": "hunter",
+        'password = "correct horse"': "correct horse",
+        '{"secret": "a1"}': "a1",
+        "see QUJDREVGR0hJSktMTU5PUDE= here": "QUJDREVGR0hJSktMTU5PUDE=",
+        "nothing: here, authors: many": None,
+    }
+    found = secrets.candidates(documents(spark, list(texts))).collect()
+    assert {r.doc_id: r.value for r in found} == {i: v for i, v in enumerate(texts.values()) if v}
+    assert len(found) == 6
+
+
 def test_repeated_passages_are_found_inside_other_text(spark):
     shared = words(60, 77)
     texts = [f"{words(80, i)} {shared} {words(50, 200 + i)}" for i in range(5)] + [words(200, 400), None, "", "the " * 500]
