@@ -1,12 +1,14 @@
 """Passages that repeat across documents, found by MinHash and verified by exact Jaccard similarity.
 
-A repeated passage may be a paragraph of its own or stand inside a longer one. So texts are cut into overlapping
-paragraphs of ``PASSAGE_WORDS`` words that start where the text itself says: at the five-word shingle with the
-smallest hash among ``SPACING`` neighbours. That smallest hash is the paragraph's MinHash and its band: paragraphs
-that agree on it collide. One band of one row gives the highest recall that banding has, and any verbatim run of
-``PASSAGE_WORDS + SPACING`` words is certain to collide.
+A repeated passage may be a paragraph of its own or stand inside a longer one, so there are two kinds:
 
-Colliding paragraphs with equal shingles are one class. Those that differ are compared exactly; at a similarity of
+* Whole paragraphs (lines) of ``PASSAGE_WORDS`` words or more. Each has a MinHash signature of ``BANDS`` bands of
+  ``ROWS`` rows, and paragraphs that agree on a band collide. At a similarity of 0.8, 3 pairs in 1,000 agree on none.
+* Pieces of ``PASSAGE_WORDS`` words that start where the text itself says: at the five-word shingle with the smallest
+  hash among ``SPACING`` neighbours. Pieces with the same first shingle collide, so any verbatim run of
+  ``PASSAGE_WORDS + SPACING`` words is certain to.
+
+Colliding passages with equal shingles are one class. Those that differ are compared exactly; at a similarity of
 0.8 or more they are linked, and connected components are the clusters. The first place of a cluster stays, the
 others are marked for removal.
 """
@@ -30,10 +32,13 @@ SHINGLE_WORDS = 5
 PASSAGE_WORDS = 24
 SPACING = 24
 SIMILARITY = 0.8
+BANDS = 8
+ROWS = 3
 
 _SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _AT_ONCE = 1 << 16
+_SEEDS = np.array([xxhash.xxh3_64_intdigest(str(i)) | 1 for i in range(BANDS * ROWS)], dtype=np.uint64)
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -68,6 +73,29 @@ def passage_starts(hashes: np.ndarray) -> np.ndarray:
     return starts[new]
 
 
+def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of every line that is as long as a passage."""
+    lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
+    sizes = np.array([len(line.split()) for line in lines], dtype=np.int64)
+    long = sizes >= PASSAGE_WORDS
+    return (np.cumsum(sizes) - sizes)[long], sizes[long]
+
+
+def band_keys(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row per paragraph with a key for each band of its MinHash signature."""
+    keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
+    if len(starts):
+        bounds = np.stack([starts, starts + sizes - SHINGLE_WORDS + 1], axis=1).ravel()
+        # The last paragraph may end with the text, and a bound must lie inside.
+        padded = np.append(hashes, np.uint64(0))
+        for i, seed in enumerate(_SEEDS):
+            lowest = np.minimum.reduceat((padded ^ seed) * seed, bounds)[::2]
+            band = keys[:, i // ROWS]
+            band[:] = (band ^ lowest ^ np.uint64(i)) * _FACTOR
+            band ^= band >> np.uint64(29)
+    return keys
+
+
 def _cut_text(doc_id: int, text: str | None) -> tuple[np.ndarray, ...]:
     hashes = shingle_hashes(text)
     starts = passage_starts(hashes)
@@ -75,39 +103,51 @@ def _cut_text(doc_id: int, text: str | None) -> tuple[np.ndarray, ...]:
     for i in range(_SHINGLES if len(starts) else 0):
         content = (content ^ hashes[starts + i]) * _FACTOR
         content ^= content >> np.uint64(31)
-    keys = hashes[starts].view(np.int64)
-    return np.full(len(starts), doc_id, dtype=np.int64), starts, keys, content.view(np.int64)
+    firsts, sizes = paragraphs(text)
+    ends = firsts + sizes - SHINGLE_WORDS + 1
+    whole = [xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) for a, b in zip(firsts, ends, strict=True)]
+    at = np.concatenate([starts, np.repeat(firsts, BANDS)])
+    words = np.concatenate([np.full(len(starts), PASSAGE_WORDS), np.repeat(sizes, BANDS)])
+    keys = np.concatenate([hashes[starts], band_keys(hashes, firsts, sizes).ravel()])
+    content = np.concatenate([content, np.repeat(np.array(whole, dtype=np.uint64), BANDS)])
+    return np.full(len(at), doc_id, dtype=np.int64), at, words, keys.view(np.int64), content.view(np.int64)
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, key, passage)``: first word, MinHash and content hash of the paragraphs of every whole text."""
+    """``(doc_id, at, words, key, passage)`` of every whole text: first word, length and content hash of its pieces
+    and paragraphs, in a row for each key that they collide by."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [_cut_text(doc_id, text) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)]
             columns = [np.concatenate(c) for c in zip(*found, strict=True)]
             if columns:
-                yield pd.DataFrame(dict(zip(("doc_id", "at", "key", "passage"), columns, strict=True)))
+                yield pd.DataFrame(dict(zip(("doc_id", "at", "words", "key", "passage"), columns, strict=True)))
 
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return named.mapInPandas(cut, "doc_id long, at int, key long, passage long")
+    return named.mapInPandas(cut, "doc_id long, at int, words int, key long, passage long")
 
 
 def _with_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``(key, member)`` for ``places`` (``doc_id, at, key, passage``): the passage with its shingles."""
+    """``(key, member)`` for ``places`` (``doc_id, at, words, key, passage``): the passage with its shingles."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found, held = [], 0
             for text, own in zip(batch["text"], batch["places"], strict=True):
                 hashes = shingle_hashes(text).view(np.int64)
                 for place in own:
-                    shingles = hashes[place["at"] : place["at"] + _SHINGLES]
-                    if len(shingles) == _SHINGLES:
+                    n = place["words"] - SHINGLE_WORDS + 1
+                    shingles = hashes[place["at"] : place["at"] + n]
+                    if len(shingles) == n:
                         found.append((place["key"], {"passage": place["passage"], "shingles": shingles}))
+                        held += n
+                    if held > 16 * _AT_ONCE:
+                        yield pd.DataFrame(found, columns=["key", "member"])
+                        found, held = [], 0
             yield pd.DataFrame(found, columns=["key", "member"])
 
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "passage", "at")).alias("places"))
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "passage", "at", "words")).alias("places"))
     wanted = docs.select("doc_id", "text").join(materialize(by_document), "doc_id").select("text", "places")
     return wanted.mapInPandas(read, "key long, member struct<passage:long, shingles:array<long>>")
 
@@ -131,7 +171,7 @@ def similar_in_group(members: list) -> list[tuple[int, int]]:
 def similar_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """``(a, b)``: links between different passages that collide and are similar enough."""
     varied = shared.groupBy("key").agg(F.min("passage").alias("low"), F.max("passage").alias("high"))
-    first = shared.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "at")).alias("place"))
+    first = shared.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "at", "words")).alias("place"))
     places = first.join(materialize(varied.where("low != high").select("key")), "key")
     groups = groups_in_blocks(materialize(_with_shingles(docs, places.select("key", "passage", "place.*"))), 512)
 
@@ -158,7 +198,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = materialize(found.join(materialize(shared_keys), "key"))
     stars = connected_components(similar_passages(docs, shared))
     placed = shared.join(stars, F.col("passage") == F.col("node"), "left").select(
-        "doc_id", "at", F.coalesce("component", "passage").alias("cluster")
+        "doc_id", "at", "words", F.coalesce("component", "passage").alias("cluster")
     )
     placed = materialize(placed.distinct())
     clusters = materialize(
@@ -166,7 +206,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .where("first_doc != last_doc").select("cluster", "first_doc")
     )
     passage = F.struct(
-        F.col("at").alias("first_word"), (F.col("at") + PASSAGE_WORDS - 1).alias("last_word"), "cluster", "first_doc",
+        F.col("at").alias("first_word"), (F.col("at") + F.col("words") - 1).alias("last_word"), "cluster", "first_doc",
         (F.col("doc_id") != F.col("first_doc")).alias("remove"),
     )
     rows = placed.join(clusters, "cluster").groupBy("doc_id")

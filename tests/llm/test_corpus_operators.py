@@ -193,6 +193,29 @@ def test_repeated_passages_are_found_inside_other_text(spark):
     assert all(p.remove == (i > 0) for i, own in found.items() for p in own)
 
 
+def test_changed_paragraphs_are_linked(spark):
+    paragraph = words(50, 3).split()
+    changed = [*paragraph[:25], "changed", *paragraph[26:]]
+    texts = [f"{words(30, i)}\n{' '.join(p)}\n{words(40, 10 + i)}" for i, p in enumerate((paragraph, changed))]
+    found = {r.doc_id: r.passages for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+    assert [(p.first_word, p.last_word, p.remove) for p in found[1] if p.last_word - p.first_word == 49] == [(30, 79, True)]
+
+
+def test_bands_find_what_brute_force_finds():
+    similar = together = 0
+    for seed in range(1000):
+        one = words(50, seed).split()
+        other = list(one)
+        other[5 + seed % 40] = "changed"
+        prints = [repeated_passages.shingle_hashes(" ".join(p)) for p in (one, other)]
+        a, b = map(set, prints)
+        keys = [repeated_passages.band_keys(p, np.array([0]), np.array([50])) for p in prints]
+        similar += len(a & b) >= 0.8 * len(a | b)
+        together += bool((keys[0] == keys[1]).any())
+    assert similar == 1000
+    assert together >= 985
+
+
 def test_every_text_as_long_as_a_passage_has_one():
     for n in range(24, 100):
         for seed in range(5):
