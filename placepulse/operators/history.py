@@ -34,6 +34,20 @@ def current_listings(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries.select(*LISTING_COLUMNS), "listing_id", ["updated_at", "loaded_at"])
 
 
+def newer_listings(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+    """The current versions among ``deliveries`` that beat what ``stored`` holds of the same listings.
+
+    Only the stored rows of delivered listings are compared, so a small batch never shuffles a large table.
+    """
+    newest = current_listings(deliveries)
+    if stored is None:
+        return newest
+    known = stored.join(newest.select("listing_id"), "listing_id", "left_semi").select(*LISTING_COLUMNS)
+    both = known.withColumn("_known", F.lit(True)).unionByName(newest.withColumn("_known", F.lit(False)))
+    # Of equal rows the stored one is the greater, by the last column.
+    return latest_per_key(both, "listing_id", ["updated_at", "loaded_at"]).where("not _known").drop("_known")
+
+
 def listing_status_history(listings: DataFrame) -> DataFrame:
     """Validity periods of each listing's (listing_status, sync_status) pair, one per change.
 

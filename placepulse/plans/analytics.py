@@ -39,9 +39,8 @@ def review_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted sentiment for unlabelled reviews; the held-out accuracy is stored beside the predictions."""
     m = _m(spark, source_dir)
     model = sentiment.train_sentiment(m.stg_reviews)
-    spark.createDataFrame(
-        [(model.held_out_rows, model.held_out_accuracy)], "held_out_rows bigint, held_out_accuracy double"
-    ).coalesce(1).write.mode("overwrite").parquet(m.location("review_sentiment_accuracy"))
+    accuracy = [(model.held_out_rows, model.held_out_accuracy)]
+    m.store("review_sentiment_accuracy", spark.createDataFrame(accuracy, "held_out_rows bigint, held_out_accuracy double"))
     return m.store("review_sentiment_predictions", sentiment.predict_unlabelled(m.stg_reviews, model))
 
 

@@ -3,10 +3,9 @@ incremental facts and month-end snapshots."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from placepulse.operators.joins import hot_keys
 from placepulse.plans.models import MART_NAMES, VIEW_NAMES, LocationModels
 from placepulse.sources.schemas import LOOKUPS
 from placepulse.sources.scratch import materialize
-from placepulse.sources.tables import read_stored, source_warehouse, store_table, table_location
+from placepulse.sources.tables import read_partitions, source_warehouse, store_partitions, store_table, table_location
 from placepulse.sources.versioned import VersionedTable
 
 
@@ -89,7 +88,7 @@ def partitioned_fact_export(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, export_path: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Export the review fact table as one folder per review month, replacing the previous export.
+    """Export the review fact table as one folder per review month, in a new export beside the previous ones.
 
     Rows are range-partitioned by month and review id into as many writer tasks as the session's shuffle
     partitions: a busy month spreads over several tasks and files, quiet months share one, so file sizes
@@ -100,18 +99,9 @@ def partitioned_fact_export(
     path = export_path or m.location("fct_reviews_by_month")
     fct = m.fct_reviews_plan(m.store_dim()).withColumn("review_month", month_start(F.col("review_date")))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        fct.repartitionByRange(tasks, "review_month", "review_id")
-        .write.mode("overwrite")
-        .partitionBy("review_month")
-        .parquet(path)
-    )
-    exported = spark.read.parquet(path)
-    # Counted at once, because a later export replaces these files.
-    return materialize(
-        exported.groupBy(F.col("review_month").cast("date").alias("review_month")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        )
+    exported = store_table(fct.repartitionByRange(tasks, "review_month", "review_id"), path, ["review_month"])
+    return exported.groupBy(F.col("review_month").cast("date").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("row_count")
     )
 
 
@@ -139,12 +129,12 @@ def quarantine_reviews(spark: SparkSession, source_dir: str, warehouse: str | No
 def upsert_listings_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge delivery batches one after another into the stored listings; returns the current listings.
 
-    A batch adds only the newest version of each of its listings. Older versions never replace newer ones, and a
-    batch that is delivered twice changes nothing.
+    A batch adds only listings that are newer than what is stored. Older versions never replace newer ones, and a
+    batch that is merged twice adds no row.
     """
     table = VersionedTable(spark, table_path)
     for batch in batches:
-        table.commit(history.current_listings(batch), kind="append")
+        table.commit(history.newer_listings(table.read(), batch), kind="append")
     return history.current_listings(table.read())
 
 
@@ -166,35 +156,37 @@ def listing_status_history(spark: SparkSession, source_dir: str, warehouse: str
     return m.store("listing_status_history", history.listing_status_history(m.raw("listings")))
 
 
-def _ntz(value) -> Column:
-    """A wall-clock timestamp as a ``timestamp_ntz`` literal, free of any time-zone conversion."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def _micros(timestamp: Column) -> Column:
+    """A wall-clock timestamp as microseconds since 1970, free of any time-zone conversion."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, timestamp.cast("timestamp_ntz"))
+
+
+def _from_micros(micros: int) -> Column:
+    """The ``timestamp_ntz`` literal of :func:`_micros`, to which filters on a column can be pushed down."""
+    return F.lit((datetime(1970, 1, 1) + timedelta(microseconds=micros)).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 class IncrementalReviewFacts:
     """The review fact table grown run by run from newly loaded reviews.
 
-    Each run takes raw reviews loaded after the high-water mark of the last committed batch, builds their
-    fact rows and appends them as a new batch whose log row records the new mark. A run stopped before its
-    log row is written left no visible rows. Places holding more than an even share of a batch's reviews are
+    Each run takes raw reviews loaded after the high-water mark of the committed batches, builds their fact rows and
+    appends them as a new batch that carries the new mark. A run stopped before its batch is complete left no visible
+    rows. Places holding more than an even share of a batch's reviews are
     salted in the join to their place context. A review's age depends on the day it is read, so it isn't stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path)
 
-    def mark(self):
-        row = self.table.latest()
-        return None if row is None else row.mark
-
     def run(self, reviews: DataFrame, stg_places: DataFrame) -> int:
         """Append the facts of reviews loaded after the mark; returns how many raw rows were taken."""
-        mark = self.mark()
-        new = reviews if mark is None else reviews.where(F.col("loaded_at") > _ntz(mark))
-        stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("mark")).collect()[0]
+        mark = self.table.mark()
+        new = reviews if mark is None else reviews.where(F.col("loaded_at") > _from_micros(mark))
+        stats = new.agg(F.count(F.lit(1)).alias("n"), _micros(F.max("loaded_at")).alias("mark")).collect()[0]
         if stats.n == 0:
             return 0
-        new = new.where(F.col("loaded_at") <= _ntz(stats.mark))
+        new = new.where(F.col("loaded_at") <= _from_micros(stats.mark))
         context = stg_places.select(
             F.col("fsq_place_id").alias("location_id"), "place_name", "city", "state",
             marts.joined_labels(F.col("fsq_category_labels")).alias("categories"),
@@ -242,19 +234,14 @@ def monthly_health_snapshots(
 ) -> DataFrame:
     """Store each place's health score as of every month end, one partition per snapshot date.
 
-    Recomputing some dates replaces only their rows. Returns the stored table.
+    Recomputing some dates writes only their partitions. Returns the stored table.
     """
     dates = list(snapshot_dates or SNAPSHOT_DATES)
     m = _models(spark, source_dir, DEFAULT_AS_OF, warehouse)
     snaps = snapshots.health_snapshots(m.raw("places"), m.raw("reviews"), m.raw("listings"), dates)
     path = m.location("monthly_health_snapshots")
-    try:
-        kept = read_stored(spark, path).where(~F.col("snapshot_date").cast("date").isin(dates))
-        snaps = snaps.unionByName(kept.withColumn("snapshot_date", F.col("snapshot_date").cast("date")))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    stored = store_table(snaps, path, ["snapshot_date"])
+    store_partitions(snaps, path, "snapshot_date")
+    stored = read_partitions(spark, path)
     return stored.select(F.col("snapshot_date").cast("date"), "location_id", "overall_health_score")
 
 

@@ -88,12 +88,22 @@ def sync_error_alerts_table(table: VersionedTable) -> DataFrame | None:
     return stored.groupBy("listing_id", "updated_at").agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
 
+def new_sync_errors(table: VersionedTable, listings: DataFrame) -> DataFrame:
+    """Listing versions of ``listings`` with a sync error that ``table`` holds no alert for."""
+    found = sync_error_versions(listings)
+    known = table.read()
+    if known is None:
+        return found
+    same = F.col("n.listing_id").eqNullSafe(F.col("k.listing_id")) & F.col("n.updated_at").eqNullSafe(F.col("k.updated_at"))
+    return found.alias("n").join(known.alias("k"), same, "left_anti")
+
+
 def start_review_metrics(
     reviews: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, processing_time=None
 ):
     """Keep per-place review measures in the table at ``table_path`` as reviews stream in."""
     spark = reviews.sparkSession
-    sink = append_sink(VersionedTable(spark, table_path))
+    sink = append_sink(VersionedTable(spark, table_path), compact=review_metrics_table)
     writer = (
         review_metrics_stream(reviews).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -106,7 +116,7 @@ def start_weekly_review_counts(
 ):
     """Keep weekly review counts per place in the table at ``table_path``, late rows included."""
     spark = reviews.sparkSession
-    sink = append_sink(VersionedTable(spark, table_path))
+    sink = append_sink(VersionedTable(spark, table_path), compact=weekly_review_counts_table)
     writer = (
         weekly_review_counts_stream(reviews).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -117,8 +127,9 @@ def start_weekly_review_counts(
 def start_listing_upsert(
     listings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, processing_time=None
 ):
-    """Add the newest version of each listing in every micro-batch to the table at ``table_path``."""
-    sink = append_sink(VersionedTable(listings.sparkSession, table_path), history.current_listings)
+    """Add the listings of every micro-batch that are newer than the table at ``table_path`` to it."""
+    table = VersionedTable(listings.sparkSession, table_path)
+    sink = append_sink(table, lambda batch: history.newer_listings(table.read(), batch), listings_table)
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now, processing_time)
 
@@ -126,7 +137,11 @@ def start_listing_upsert(
 def start_sync_error_alerts(
     listings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, processing_time=None
 ):
-    """Record one alert per listing version with a sync error as listings stream in."""
-    sink = append_sink(VersionedTable(listings.sparkSession, table_path), sync_error_versions)
+    """Write one alert per listing version with a sync error as listings stream in.
+
+    A version that was alerted before is not written again, whether it is delivered again or the stream restarts.
+    """
+    table = VersionedTable(listings.sparkSession, table_path)
+    sink = append_sink(table, lambda batch: new_sync_errors(table, batch), sync_error_alerts_table)
     writer = listings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now, processing_time)

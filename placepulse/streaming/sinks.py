@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from placepulse.sources.versioned import COMMIT_VERSION, VersionedTable
 
 _QUERY_ID = "sql.streaming.queryId"
+# Commits after which a stream rewrites its table, so that readers open few folders.
+COMPACT_AFTER = 100
 
 
 def newest_groups(table: VersionedTable, keys: list[str]) -> DataFrame | None:
@@ -29,9 +31,16 @@ def newest_groups(table: VersionedTable, keys: list[str]) -> DataFrame | None:
 
 
 def append_sink(
-    table: VersionedTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    table: VersionedTable,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    compact: Callable[[VersionedTable], DataFrame] | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends ``prepare(batch)`` to ``table`` exactly once."""
+    """A ``foreachBatch`` function that appends ``prepare(batch)`` to ``table`` exactly once.
+
+    Whenever the table has grown by ``compact_after`` commits, it is replaced by ``compact(table)``. The stream must
+    then be the table's only writer.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         writer = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
@@ -39,5 +48,7 @@ def append_sink(
             raise ValueError("this sink takes the micro-batches of a streaming query")
         if not table.has_batch(writer, batch_id):
             table.commit(prepare(batch), kind="append", writer=writer, batch_id=batch_id)
+        if compact and len(table.folders()) > compact_after:
+            table.commit(compact(table), kind="replace")
 
     return apply
