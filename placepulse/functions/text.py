@@ -9,9 +9,20 @@ HOURS_SCHEMA = "map<string,string>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def tidy(text: Column) -> Column:
+    """Trim white space (space, tab, line breaks) and collapse its inner runs to one space."""
+    return F.regexp_replace(F.trim(text, F.lit("\t\n\r\f\u000b ")), r"\s+", " ")
+
+
 def fold_name(name: Column) -> Column:
-    """Lower-case, trim and collapse inner white space runs (space, tab, line breaks) to one space."""
-    return F.regexp_replace(F.trim(F.lower(name), F.lit("\t\n\r\f\u000b ")), r"\s+", " ")
+    """The lower-case form of a name without surplus white space, equal for spellings that differ only in those."""
+    return tidy(F.lower(name))
+
+
+def compared_name(name: Column) -> Column:
+    """A business name as sources are compared by: folded, without a branch number and punctuation."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(name), r"#\s*[0-9]+\s*$", ""), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.trim(plain)
 
 
 def phone_key(phone: Column) -> Column:

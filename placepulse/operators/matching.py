@@ -1,10 +1,8 @@
 """Matching business profiles to the places they describe.
 
-Profiles carry no place key; their coordinates lie tens of metres from the place and their names and phone
-formats differ slightly. Candidates are blocked by a grid of small cells (each profile looks in its own
-cell and the eight around it), scored by distance, name similarity and phone agreement, and the best place
-per profile is kept if it scores high enough. Cells are about 200 m across, so a cell holds only the places
-of one block whatever the data size; missing and 0/0 coordinates never match.
+Profiles carry no place key. A profile describes a place when the two lie close together and agree on the name or on
+the phone number. Places are looked up by cell and name, and by cell and phone number, so a dense city block never
+compares all its profiles with all its places.
 """
 
 from __future__ import annotations
@@ -12,78 +10,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placepulse.functions.text import fold_name, phone_key
+from placepulse.functions.geo import cell, cells_around, haversine_m
+from placepulse.functions.text import compared_name, phone_key
 from placepulse.operators.history import latest_per_key
+from placepulse.operators.master import on_earth
 
-# Sides of a cell. Each is longer than the distance limit, up to 70 degrees of latitude.
-LATITUDE_CELL = 0.0025
-LONGITUDE_CELL = 0.007
 MAX_DISTANCE_M = 250.0
-MIN_SCORE = 0.6
-EARTH_RADIUS_M = 6_371_000.0
-
-
-def _cell(deg: Column, size: float) -> Column:
-    return F.floor(deg / F.lit(size)).cast("bigint")
-
-
-def _usable(lat: Column, lon: Column) -> Column:
-    return lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))
-
-
-def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in metres."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def name_similarity(a: Column, b: Column) -> Column:
-    """1 minus the edit distance of the folded names over the longer length; 0 when either is missing."""
-    fa, fb = fold_name(a), fold_name(b)
-    longest = F.greatest(F.length(fa), F.length(fb))
-    return F.coalesce(
-        F.when(longest > 0, F.lit(1.0) - F.levenshtein(fa, fb) / longest), F.lit(0.0)
+# What a match rests on, the strongest first.
+EVIDENCE = ("both", "name", "phone")
+
+
+def current_profiles(profiles: DataFrame) -> DataFrame:
+    """The raw row that counts for each profile id: updated last, then greatest in the order of the columns."""
+    return latest_per_key(profiles, "gbp_id", ["last_updated"])
+
+
+def _keys(name: Column, phone: Column) -> Column:
+    """What a business can be found by: its name and its phone number, each if known."""
+    found = F.array(F.concat(F.lit("n"), F.when(name != "", name)), F.concat(F.lit("p"), phone))
+    return F.array_compact(found)
+
+
+def profile_place_match(master: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The place of each profile: ``gbp_id, fsq_place_id, evidence, distance_m``.
+
+    ``master`` holds one row per place, ``profiles`` one per profile. ``evidence`` says whether the name, the phone
+    number or both agree. Of several places the one with the best evidence is taken, then the nearest, then the
+    smallest id. Profiles without a place have no row. A place may have several profiles.
+    """
+    g_name, g_phone = compared_name(F.col("name")), phone_key(F.col("phone"))
+    wanted = profiles.where(on_earth(F.col("latitude"), F.col("longitude"))).select(
+        "gbp_id", g_name.alias("g_name"), g_phone.alias("g_phone"), F.col("latitude").alias("g_lat"),
+        F.col("longitude").alias("g_lon"), F.explode(_keys(g_name, g_phone)).alias("key"),
+    ).withColumn("cell", F.explode(cells_around(F.col("g_lat"), F.col("g_lon"), MAX_DISTANCE_M)))
+    p_name = compared_name(F.col("place_name"))
+    known = master.where(F.col("latitude").isNotNull()).select(
+        "fsq_place_id", p_name.alias("p_name"), F.col("phone").alias("p_phone"), F.col("latitude").alias("p_lat"),
+        F.col("longitude").alias("p_lon"), cell(F.col("latitude"), F.col("longitude"), MAX_DISTANCE_M).alias("cell"),
+        F.explode(_keys(p_name, F.col("phone"))).alias("key"),
     )
-
-
-def profile_place_match(places: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Best matching place per profile id: ``gbp_id, fsq_place_id, distance_m, name_similarity,
-    phone_match, match_score``. Only the latest version of a repeated profile id is matched."""
-    current = latest_per_key(profiles, "gbp_id", ["last_updated"])
-    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    prof = current.where(_usable(F.col("latitude"), F.col("longitude"))).select(
-        "gbp_id", F.col("name").alias("g_name"), F.col("latitude").alias("g_lat"),
-        F.col("longitude").alias("g_lon"), phone_key(F.col("phone")).alias("g_phone"),
-        F.explode(offsets).alias("o"),
-    ).select(
-        "*", (_cell(F.col("g_lat"), LATITUDE_CELL) + F.col("o.di")).alias("ci"), (_cell(F.col("g_lon"), LONGITUDE_CELL) + F.col("o.dj")).alias("cj")
-    ).drop("o")
-    plc = places.where(F.col("fsq_place_id").isNotNull() & _usable(F.col("latitude"), F.col("longitude"))).select(
-        "fsq_place_id", F.col("name").alias("p_name"), F.col("latitude").alias("p_lat"),
-        F.col("longitude").alias("p_lon"), phone_key(F.col("tel")).alias("p_phone"),
-        _cell(F.col("latitude"), LATITUDE_CELL).alias("ci"), _cell(F.col("longitude"), LONGITUDE_CELL).alias("cj"),
-    ).distinct()
-    pairs = prof.join(plc, ["ci", "cj"]).withColumn(
-        "distance_m", haversine_m(F.col("g_lat"), F.col("g_lon"), F.col("p_lat"), F.col("p_lon"))
+    same_name, same_phone = F.col("g_name") == F.col("p_name"), F.col("g_phone") == F.col("p_phone")
+    strength = F.when(same_name & same_phone, 0).when(same_name, 1).otherwise(2)
+    near = wanted.join(known, ["cell", "key"]).select(
+        "gbp_id", "fsq_place_id", strength.alias("strength"),
+        haversine_m(F.col("g_lat"), F.col("g_lon"), F.col("p_lat"), F.col("p_lon")).alias("distance_m"),
     ).where(F.col("distance_m") <= MAX_DISTANCE_M)
-    sim = name_similarity(F.col("g_name"), F.col("p_name"))
-    phone = F.coalesce(F.col("g_phone") == F.col("p_phone"), F.lit(False))
-    score = (
-        F.lit(0.5) * sim
-        + F.lit(0.3) * (F.lit(1.0) - F.col("distance_m") / F.lit(MAX_DISTANCE_M))
-        + F.lit(0.2) * phone.cast("double")
-    )
-    scored = pairs.select(
-        "gbp_id", "fsq_place_id", "distance_m", sim.alias("name_similarity"), phone.alias("phone_match"),
-        score.alias("match_score"),
-    )
-    best = scored.groupBy("gbp_id").agg(
-        F.max(F.struct("match_score", F.col("fsq_place_id"), "distance_m", "name_similarity", "phone_match")).alias("b")
-    )
-    return best.select(
-        "gbp_id", "b.fsq_place_id", F.round("b.distance_m", 1).alias("distance_m"),
-        F.round("b.name_similarity", 3).alias("name_similarity"), "b.phone_match",
-        F.round("b.match_score", 3).alias("match_score"),
-    ).where(F.col("match_score") >= MIN_SCORE)
+    best = near.groupBy("gbp_id").agg(F.min(F.struct("strength", "distance_m", "fsq_place_id")).alias("b"))
+    evidence = F.element_at(F.array(*map(F.lit, EVIDENCE)), F.col("b.strength") + 1)
+    return best.select("gbp_id", "b.fsq_place_id", evidence.alias("evidence"), "b.distance_m")

@@ -1,11 +1,11 @@
-"""Estimates, samples, clustering, the sentiment model and profile matching over a folder of raw tables."""
+"""Estimates, samples, clustering and the sentiment model over a folder of raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placepulse.functions.clock import DEFAULT_AS_OF
-from placepulse.operators import approximate, clusters, matching, sentiment
+from placepulse.operators import approximate, clusters, sentiment
 from placepulse.plans.models import LocationModels
 from placepulse.sources.tables import source_warehouse
 
@@ -51,9 +51,3 @@ def review_sentiment_accuracy(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.createDataFrame(
         [(model.held_out_rows, model.held_out_accuracy)], "held_out_rows bigint, held_out_accuracy double"
     )
-
-
-def profile_place_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Best matching place for each business profile."""
-    m = _m(spark, source_dir)
-    return matching.profile_place_match(m.raw("places"), m.raw("business_profiles"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placepulse.functions.text import phone_key
 from placepulse.operators import approximate, clusters, matching, sentiment
+from placepulse.plans import locations
 from placepulse.plans.models import LocationModels
 from tests.conftest import data_dir, spark_rows
 
@@ -129,13 +130,14 @@ def test_profile_match_finds_the_described_place(spark):
         ("g3", "Elsewhere Diner", 40.0, -70.0, "111-555-0000", None),
         ("g4", "Nimbrook Savings", 0.0, 0.0, None, None),
     ], "gbp_id string, name string, latitude double, longitude double, phone string, last_updated timestamp_ntz")
-    got = {r.gbp_id: r.fsq_place_id for r in matching.profile_place_match(places, profiles).collect()}
+    master = places.withColumnRenamed("name", "place_name").withColumn("phone", phone_key(F.col("tel"))).where("latitude != 0")
+    got = {r.gbp_id: r.fsq_place_id for r in matching.profile_place_match(master, profiles).collect()}
     assert got == {"g1": "p1", "g2": "p2"}
 
 
 def test_profile_match_on_tables_is_mostly_consistent(spark):
     m = LocationModels(spark, SF)
-    got = matching.profile_place_match(m.raw("places"), m.raw("business_profiles"))
+    got = locations.profile_place_match(spark, SF)
     n = got.count()
     profiles = m.raw("business_profiles").where(F.col("gbp_id").isNotNull()).select("gbp_id").distinct().count()
     assert 0.7 * profiles <= n <= profiles
