@@ -3,13 +3,12 @@
 Both tokenizers cut the same text. Wherever a token of each ends at the same byte, the text is cut into groups; every
 token in a group is linked with every token of the other tokenizer there.
 
-Where a token ends is read from the tokenizers' own spans, as long as it ends with a character. Tokens that hold only
-part of a character, as byte-level and byte-fallback tokens do, are placed by their decoded bytes.
+Where a token of the byte-level tokenizer ends is read from its character offsets, as long as it ends with a character.
+Tokens that hold only part of a character are placed by their decoded bytes, and so are all pieces, whose byte-fallback
+tokens have no place among the characters.
 
-No token of either tokenizer reaches from a word into the space behind it. So a text is cut into words with the space
-before them, each different word is tokenized once, and texts are put together from their words. Documents are handled
-in blocks. A block knows its own different token pairs, looks up how many documents of the corpus hold them, and adds
-the numbers up for its documents, so pairs never travel once for each document.
+Documents are handled in blocks. A block knows its own different token pairs, looks up how many documents of the corpus
+hold them, and adds the numbers up for its documents, so pairs never travel once for each document.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +33,11 @@ from placepulse.sources.scratch import materialize
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
-# A block of documents is closed when it has so many words.
-BLOCK_WORDS = 400_000
+# A block of documents is closed when it has so many different pairs, counted for each document.
+BLOCK_PAIRS = 500_000
+# Groups with more links are counted by their different ids.
+_LARGE_GROUP = 1 << 12
 
-_WORD_START = re.compile(r"(?<=\S)(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _BLOCK = (
     "block string, doc_id {kind}, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<long>, "
@@ -67,28 +68,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _ends(spans: list[tuple[int, int]], tokens: list[bytes], byte_at: list[int] | None) -> list[int]:
-    """The byte at which each token ends.
-
-    ``spans`` gives first and last place; ``byte_at`` turns places into bytes if they count characters. A span that the
-    next one starts inside of, or that is empty, doesn't end with a character.
-    """
-    ends, at = [], 0
-    for i, ((start, end), token) in enumerate(zip(spans, tokens, strict=True)):
-        whole = end > start and (i + 1 == len(spans) or spans[i + 1][0] >= end)
-        at = (byte_at[end] if byte_at else end) if whole else at + len(token)
-        ends.append(at)
-    return ends
+class Alignment(NamedTuple):
+    """The tokens of one text, with the number of each token's group."""
 
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_group: np.ndarray
+    b_group: np.ndarray
 
-class Word(NamedTuple):
-    """A word's tokens by group: ``groups`` holds pairs of lists of ids."""
 
-    groups: list[tuple[list[int], list[int]]]
+NO_TOKENS = Alignment(*(np.empty(0, dtype=np.int64) for _ in range(4)))
 
 
 class Aligner:
-    """Both tokenizers, and the alignment of single words."""
+    """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, files: TokenizerFiles) -> None:
         self.a = Tokenizer.from_str(files.byte_tokenizer)
@@ -96,39 +89,78 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=files.piece_model)
         letters = _byte_letters()
-        self.a_bytes = {
-            i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab().items() if all(c in letters for c in token)
-        }
-        self.space = self.b.piece_to_id("\u2581")
-
-    def _piece_bytes(self, piece: str) -> bytes:
+        spelled = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in known]) for known in (self.a_bytes, self.b_bytes))
+        largest = max(len(self.a_bytes), len(self.b_bytes))
+        # Every id as text with what may follow it: another id of its side, the other side, the next group.
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(largest)]
+
+    @staticmethod
+    def _piece_bytes(piece: str) -> bytes:
         byte = _BYTE_PIECE.fullmatch(piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("\u2581", " ").encode()
 
-    def word(self, text: str) -> Word | None:
-        """Align a word that begins with a space; None if the tokens of either tokenizer don't spell it."""
-        plain = text.encode()
-        encoded = self.a.encode(text, add_special_tokens=False)
-        a_ids, a_tokens = encoded.ids, [self.a_bytes.get(i, b"") for i in encoded.ids]
-        if text == " ":
-            b_ids, b_tokens, b_spans = [self.space], [b" "], [(0, 1)]
-        else:
-            # The pieces' own space before the text is the first one of the word.
-            pieces = self.b.encode(text[1:], return_type="proto").pieces
-            b_ids, b_tokens = [p.id for p in pieces], [self._piece_bytes(p.piece) for p in pieces]
-            b_spans = [(p.begin + (i > 0), p.end + 1) if p.end > p.begin else (p.end, p.end) for i, p in enumerate(pieces)]
-        if b"".join(a_tokens) != plain or b"".join(b_tokens) != plain:
-            return None
-        byte_at = None if len(plain) == len(text) else np.cumsum([0] + [len(c.encode()) for c in text]).tolist()
-        a_ends, b_ends = _ends(encoded.offsets, a_tokens, byte_at), _ends(b_spans, b_tokens, None)
-        groups, a_from, b_from = [], 0, 0
-        b_place = {end: i + 1 for i, end in enumerate(b_ends)}
-        for a_to, end in enumerate(a_ends, 1):
-            b_to = b_place.get(end)
-            if b_to:
-                groups.append((a_ids[a_from:a_to], b_ids[b_from:b_to]))
-                a_from, b_from = a_to, b_to
-        return Word(groups)
+    def align(self, text: str | None) -> Alignment:
+        """Tokens and groups of a text with a space before it.
+
+        There are none for a text that is NULL or empty, or that either tokenizer's tokens don't spell exactly.
+        """
+        if not text:
+            return NO_TOKENS
+        spaced = " " + text
+        plain = spaced.encode()
+        encoded, b_ids = self.a.encode(spaced, add_special_tokens=False), self.b.encode(text)
+        a_ids = encoded.ids
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != plain or b"".join(map(self.b_bytes.__getitem__, b_ids)) != plain:
+            return NO_TOKENS
+        a_ids, b_ids = np.array(a_ids, dtype=np.int64), np.array(b_ids, dtype=np.int64)
+        spans = np.fromiter(chain.from_iterable(encoded.offsets), dtype=np.int64, count=2 * len(a_ids)).reshape(-1, 2)
+        # A token ends with a character unless the next one starts inside the same character.
+        whole = np.append(spans[1:, 0] >= spans[:-1, 1], True)
+        a_ends = np.where(whole, _bytes_before(spaced, plain)[spans[:, 1]], np.cumsum(self.a_sizes[a_ids]))
+        b_ends = np.cumsum(self.b_sizes[b_ids])
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        return Alignment(a_ids, b_ids, np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends))
+
+    def write(self, found: Alignment) -> str:
+        """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
+        side = np.concatenate([2 * found.a_group, 2 * found.b_group + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        last = np.append(side[1:] != side[:-1], True)
+        mark = np.where(last, 1 + side % 2, 0)
+        ids = np.concatenate([found.a_ids, found.b_ids])[order] + mark * (len(self.written) // 3)
+        return "".join(map(self.written.__getitem__, ids.tolist()))[:-1]
+
+
+def _bytes_before(text: str, plain: bytes) -> np.ndarray:
+    """How many bytes stand before each character of a text, and at its end."""
+    if len(text) == len(plain):
+        return np.arange(len(text) + 1)
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    return np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))])
+
+
+def linked_pairs(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of linked ids, as the first id shifted by 32 bits with the second, and how often each is linked."""
+    n = int(found.a_group[-1]) + 1 if len(found.a_group) else 0
+    a_sizes, b_sizes = np.bincount(found.a_group, minlength=n), np.bincount(found.b_group, minlength=n)
+    large = a_sizes * b_sizes > _LARGE_GROUP
+    reach = np.where(large, 0, b_sizes)[found.a_group]
+    first = (np.cumsum(b_sizes) - b_sizes)[found.a_group]
+    other = np.repeat(first - (np.cumsum(reach) - reach), reach) + np.arange(reach.sum())
+    pairs = [np.repeat(found.a_ids, reach) << 32 | found.b_ids[other]]
+    times = [np.ones(len(pairs[0]), dtype=np.int64)]
+    for group in np.flatnonzero(large):
+        (a, a_times), (b, b_times) = (
+            np.unique(ids[groups == group], return_counts=True)
+            for ids, groups in ((found.a_ids, found.a_group), (found.b_ids, found.b_group))
+        )
+        pairs.append((a[:, None] << 32 | b).ravel())
+        times.append((a_times[:, None] * b_times).ravel())
+    return _summed(np.concatenate(pairs), np.concatenate(times))
 
 
 @lru_cache(maxsize=1)
@@ -136,59 +168,11 @@ def _aligner(files: TokenizerFiles) -> Aligner:
     return Aligner(files)
 
 
-def words_of(text: str | None) -> list[str]:
-    """``text`` with a space before it, cut before every space that follows a word; none for a NULL or empty text."""
-    return _WORD_START.split(" " + text) if text else []
-
-
 def align_text(text: str | None, files: TokenizerFiles) -> list[tuple[list[int], list[int]]]:
-    """The groups of a text: ids of the byte-level tokenizer with ids of the piece tokenizer, in order.
-
-    None for a text that is NULL or empty, or that either tokenizer's tokens don't spell exactly.
-    """
-    words = [_aligner(files).word(word) for word in words_of(text)]
-    return [] if None in words else [group for word in words for group in word.groups]
-
-
-class _Words(dict):
-    """Numbers of the different words of a block. A word is aligned when it is first asked for."""
-
-    def __init__(self, aligner: Aligner) -> None:
-        super().__init__()
-        self.aligner = aligner
-        self.written: list[str] = []
-        self.counts: list[tuple[int, int, int, int]] = []
-        self.pairs: list[np.ndarray] = []
-        self.pair_times: list[np.ndarray] = []
-        self.unspelled: set[int] = set()
-
-    def __missing__(self, text: str) -> int:
-        number = self[text] = len(self.written)
-        word = self.aligner.word(text)
-        if word is None:
-            self.unspelled.add(number)
-        groups = word.groups if word else []
-        self.written.append(";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups))
-        self.counts.append((
-            sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), sum(len(a) * len(b) for a, b in groups)
-        ))
-        found: dict[int, int] = {}
-        for a, b in groups:
-            a_times, b_times = ((dict(zip(*np.unique(x, return_counts=True), strict=True)) if len(x) > 64 else _count(x)) for x in (a, b))
-            for i, n in a_times.items():
-                for j, m in b_times.items():
-                    pair = int(i) << 32 | int(j)
-                    found[pair] = found.get(pair, 0) + int(n) * int(m)
-        self.pairs.append(np.fromiter(found, dtype=np.int64, count=len(found)))
-        self.pair_times.append(np.fromiter(found.values(), dtype=np.int64, count=len(found)))
-        return number
-
-
-def _count(ids: list[int]) -> dict[int, int]:
-    times: dict[int, int] = {}
-    for i in ids:
-        times[i] = times.get(i, 0) + 1
-    return times
+    """The groups of a text in order: ids of the byte-level tokenizer with ids of the piece tokenizer."""
+    written = _aligner(files).write(_aligner(files).align(text))
+    groups = [group.split("|") for group in written.split(";")] if written else []
+    return [tuple([int(i) for i in side.split(",")] for side in group) for group in groups]
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,39 +183,18 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(values, first) if len(keys) else values
 
 
-def _closed_block(name: str, doc_ids: list, texts: list[np.ndarray], words: _Words) -> dict:
-    """One block of documents, given as numbers of their words, with its different pairs and who holds them."""
-    n = len(texts)
-    of_doc = np.repeat(np.arange(n), [len(t) for t in texts])
-    of_word = np.concatenate(texts) if texts else np.empty(0, dtype=np.int64)
-    counts = np.array(words.counts, dtype=np.int64).reshape(-1, 4)
-    totals = np.zeros((n, 4), dtype=np.int64)
-    np.add.at(totals, of_doc, counts[of_word])
-    # Different words of each document, then their pairs, then the different pairs of each document.
-    held, times = _summed(of_doc * max(1, len(counts)) + of_word, np.ones(len(of_word), dtype=np.int64))
-    doc, word = np.divmod(held, max(1, len(counts)))
-    sizes = np.array([len(p) for p in words.pairs], dtype=np.int64)
-    starts = np.cumsum(sizes) - sizes
-    all_pairs = np.concatenate(words.pairs) if words.pairs else np.empty(0, dtype=np.int64)
-    all_times = np.concatenate(words.pair_times) if words.pairs else np.empty(0, dtype=np.int64)
-    pairs, at = np.unique(all_pairs, return_inverse=True)
-    reach = sizes[word]
-    source = np.repeat(starts[word] - (np.cumsum(reach) - reach), reach) + np.arange(reach.sum())
-    links, link_times = _summed(
-        np.repeat(doc, reach) * max(1, len(pairs)) + at[source], np.repeat(times, reach) * all_times[source]
-    )
-    link_doc, link_pair = np.divmod(links, max(1, len(pairs)))
-    digests = [
-        hashlib.sha256(";".join(map(words.written.__getitem__, t.tolist())).encode()).hexdigest() if len(t) else "" for t in texts
-    ]
+def _closed_block(name: str, documents: list[tuple]) -> dict:
+    """One block of documents: ``(doc_id, counts, digest, pairs, times)`` each, with who holds its different pairs."""
+    doc_ids, counts, digests, pairs, times = zip(*documents, strict=True)
+    different, at = np.unique(np.concatenate(pairs), return_inverse=True)
     return {
-        "block": name, "doc_id": doc_ids, "n_a": totals[:, 0], "n_b": totals[:, 1], "n_groups": totals[:, 2],
-        "n_links": totals[:, 3], "digest": digests, "ends": np.searchsorted(link_doc, np.arange(n), side="right"),
-        "at": link_pair, "times": link_times, "pair": pairs, "holders": np.bincount(link_pair, minlength=len(pairs)),
+        "block": name, "doc_id": list(doc_ids), **dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.array(counts).T, strict=True)),
+        "digest": list(digests), "ends": np.cumsum([len(p) for p in pairs]), "at": at, "times": np.concatenate(times),
+        "pair": different, "holders": np.bincount(at, minlength=len(different)),
     }
 
 
-def aligned_blocks(docs: DataFrame, files: TokenizerFiles, block_words: int = BLOCK_WORDS) -> DataFrame:
+def aligned_blocks(docs: DataFrame, files: TokenizerFiles, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """One row per block of documents.
 
     Lists with an entry per document: its id, numbers of tokens, groups and links, digest of its groups, and where its
@@ -240,22 +203,22 @@ def aligned_blocks(docs: DataFrame, files: TokenizerFiles, block_words: int = BL
     """
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, ids, texts, held, number = _Words(_aligner(files)), [], [], 0, 0
+        aligner = _aligner(files)
+        documents, held, first = [], 0, ""
         for batch in batches:
             for name, doc_id, text in zip(batch["name"], batch["doc_id"], batch["text"], strict=True):
-                if not ids:
-                    number = name
-                parts = np.array([words[w] for w in words_of(text)], dtype=np.int64)
-                if words.unspelled and not words.unspelled.isdisjoint(parts.tolist()):
-                    parts = parts[:0]
-                ids.append(None if pd.isna(doc_id) else doc_id)
-                texts.append(parts)
-                held += len(parts) + 1
-                if held >= block_words:
-                    yield pd.DataFrame([_closed_block(number, ids, texts, words)])
-                    words, ids, texts, held = _Words(words.aligner), [], [], 0
-        if ids:
-            yield pd.DataFrame([_closed_block(number, ids, texts, words)])
+                first = first if documents else name
+                found = aligner.align(text)
+                pairs, times = linked_pairs(found)
+                counts = (len(found.a_ids), len(found.b_ids), int(found.a_group[-1]) + 1 if len(pairs) else 0, int(times.sum()))
+                digest = hashlib.sha256(aligner.write(found).encode()).hexdigest() if len(pairs) else ""
+                documents.append((None if pd.isna(doc_id) else doc_id, counts, digest, pairs, times))
+                held += len(pairs) + 1
+                if held >= block_pairs:
+                    yield pd.DataFrame([_closed_block(first, documents)])
+                    documents, held = [], 0
+        if documents:
+            yield pd.DataFrame([_closed_block(first, documents)])
 
     # A block is named by its first row's number, the same whenever a task runs again.
     numbered = docs.select(F.monotonically_increasing_id().cast("string").alias("name"), "doc_id", "text")
@@ -275,7 +238,7 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     return counted.withColumn("best", F.col("documents") == highest)
 
 
-def align_documents(docs: DataFrame, files: TokenizerFiles, block_words: int = BLOCK_WORDS) -> DataFrame:
+def align_documents(docs: DataFrame, files: TokenizerFiles, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
 
     The corpus-wide count of a token pair is the number of documents that hold it linked. ``n_best`` counts the links
@@ -283,7 +246,7 @@ def align_documents(docs: DataFrame, files: TokenizerFiles, block_words: int = B
     text that is NULL or empty, or that either tokenizer's tokens don't spell exactly, has no tokens: zeros and an empty
     digest. Repeated rows count as documents of their own; an empty table gives an empty result.
     """
-    blocks = materialize(aligned_blocks(docs, files, block_words))
+    blocks = materialize(aligned_blocks(docs, files, block_pairs))
     counts = pair_counts(blocks.select("pair", "holders"))
     asked = blocks.select("block", F.posexplode("pair").alias("place", "pair"))
     answer = F.sort_array(F.collect_list(F.struct("place", "documents", "best")))

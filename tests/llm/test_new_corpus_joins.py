@@ -100,7 +100,7 @@ def _brute_groups(text, aligner):
         return []
     a = aligner.a.encode(" " + text, add_special_tokens=False).ids
     b = aligner.b.encode(text)
-    spelled = [aligner.a_bytes[i] for i in a], [aligner._piece_bytes(aligner.b.id_to_piece(i)) for i in b]
+    spelled = [aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]
     if any(b"".join(s) != (" " + text).encode() for s in spelled):
         return []
     a_ends, b_ends = (list(itertools.accumulate(map(len, s))) for s in spelled)
@@ -134,7 +134,7 @@ def test_corpus_counts_equal_brute_force(spark, files):
     highest = {}
     for (a, _), n in documents.items():
         highest[a] = max(n, highest.get(a, 0))
-    got = token_alignment.align_documents(_docs(spark, rows), files, block_words=40).collect()
+    got = token_alignment.align_documents(_docs(spark, rows), files, block_pairs=40).collect()
     assert len(got) == len(rows)
     for r in got:
         g, held = groups[r.doc_id], links[r.doc_id]
