@@ -191,7 +191,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
         .select("component_id.row_key", "times")
     )
     whole = docs.select(key, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
-    found = whole.join(kept, "row_key")
+    # Always by shuffling, so that a small corpus and a large one run by the same plan. Only the narrow side is hashed.
+    found = whole.join(kept.hint("shuffle_hash"), "row_key")
     if not kept.where("times > 1").isEmpty():
         found = found.dropDuplicates(["row_key"])
     return found.select("document.*")

@@ -256,7 +256,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     )
     whole = docs.select(_row_key().alias("row_key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("d"))
     text = F.when(F.col("spans").isNull(), F.col("d.text")).otherwise(_sanitised(F.col("d.text"), F.col("spans")))
-    return whole.join(spans, "row_key", "left").select(
+    # Always by shuffling, so that a small corpus and a large one run by the same plan. Only the narrow side is hashed.
+    return whole.join(spans.hint("shuffle_hash"), "row_key", "left").select(
         *(text.alias(c) if c == "text" else F.col(f"d.`{c}`").alias(c) for c in docs.columns)
     )
 
