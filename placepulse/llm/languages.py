@@ -25,10 +25,10 @@ from placepulse.sources.scratch import materialize
 DIMENSIONS = 4096
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 600
-# A text with at least MIN_NGRAMS different n-grams is in no known language if its best cosine is lower than
-# MIN_COSINE. Shorter texts are too thin to be judged by their distance and are never rejected for it.
+# A text is in no known language if its best cosine is lower than MIN_COSINE or, for shorter texts, than LIMIT_SHARE of
+# what all but one in a hundred known texts reach that are cut down to as many different n-grams.
 MIN_COSINE = 0.2
-MIN_NGRAMS = 100
+LIMIT_SHARE = 0.5
 UNKNOWN = "und"
 
 _FOUND = ("lang_pred", "score", "accepted")
@@ -64,7 +64,7 @@ def ngram_counts(text: str | None, dimensions: int = DIMENSIONS) -> np.ndarray:
 
 
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x30000)] + [False])
+    return np.array([chr(c).isalpha() for c in range(0x40000)] + [False])
 
 
 _LETTER = _letters()
@@ -72,11 +72,13 @@ _LETTER = _letters()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights of the hashed n-grams, and unit centroids with the language of each."""
+    """Weights of the hashed n-grams, unit centroids with the language of each, and the lowest cosines to accept: for
+    texts of 1, 2, 4, 8 and so on different n-grams."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: np.ndarray
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """The language of the nearest centroid, the cosine to it, and whether that is near enough to accept.
@@ -88,7 +90,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, False
         cosines = self.centroids @ unit_vector(counts, self.idf)
         best = int(np.argmax(cosines))
-        accepted = cosines[best] >= MIN_COSINE or np.count_nonzero(counts) < MIN_NGRAMS
+        accepted = cosines[best] >= np.interp(np.log2(np.count_nonzero(counts)), np.arange(len(self.limits)), self.limits)
         return self.languages[best], float(min(1.0, max(0.0, cosines[best]))), bool(accepted)
 
 
@@ -111,6 +113,26 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return means
 
 
+def acceptance_limits(counts: list[np.ndarray], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The lowest cosine to accept for texts of 1, 2, 4, 8 and so on different n-grams, learned from known texts.
+
+    Each known text is cut down to so many of its n-grams, picked by chance but always alike.
+    """
+    pick = np.random.default_rng(0)
+    limits = []
+    for size in 2 ** np.arange(int(np.log2(len(idf))) + 1):
+        best = []
+        for known in counts:
+            present = np.flatnonzero(known)
+            if len(present) >= size:
+                short = np.zeros(len(idf))
+                short[pick.choice(present, size, replace=False)] = 1
+                best.append((centroids @ unit_vector(short, idf)).max())
+        usual = LIMIT_SHARE * np.quantile(best, 0.01) if best else MIN_COSINE
+        limits.append(min(MIN_COSINE, usual))
+    return np.array(limits)
+
+
 def train(
     labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS
 ) -> LanguageModel:
@@ -121,7 +143,7 @@ def train(
     labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [])
+        return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros(1))
     chance = F.lit(0.0)
     for lang, n in sizes.items():
         chance = F.when(F.col("lang") == lang, F.lit(min(1.0, sample_per_language / n))).otherwise(chance)
@@ -157,7 +179,9 @@ def train(
         found = _cluster(np.array([unit_vector(c, idf) for c in sample[lang]]), centroids)
         means.extend(found)
         languages.extend([lang] * len(found))
-    return LanguageModel(idf, np.array(means).reshape(-1, DIMENSIONS), languages)
+    centres = np.array(means).reshape(-1, DIMENSIONS)
+    known = [counts for lang in sorted(sample) for counts in sample[lang]]
+    return LanguageModel(idf, centres, languages, acceptance_limits(known, idf, centres) if known else np.zeros(1))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
