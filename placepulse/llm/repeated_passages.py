@@ -8,7 +8,7 @@ A repeated passage may be a paragraph of its own or stand inside a longer one, s
   hash among ``SPACING`` neighbours. Pieces with the same first shingle collide, so any verbatim run of
   ``PASSAGE_WORDS + SPACING`` words is certain to.
 
-Colliding passages with equal shingles are one class. Those that differ are compared exactly; at a similarity of
+Colliding passages with equal shingles are one class. Those that differ are compared exactly; at a Jaccard similarity of
 0.8 or more they are linked, and connected components are the clusters. The first place of a cluster stays, the
 others are marked for removal.
 """
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placepulse.llm.near_duplicates import groups_in_blocks
+from placepulse.llm.shingle_join import similarity_links, word_hashes
 from placepulse.operators.components import connected_components
 from placepulse.sources.raw import read_table
 from placepulse.sources.scratch import materialize
@@ -31,7 +31,6 @@ from placepulse.sources.scratch import materialize
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 24
 SPACING = 24
-SIMILARITY = 0.8
 BANDS = 8
 ROWS = 3
 
@@ -43,8 +42,7 @@ _SEEDS = np.array([xxhash.xxh3_64_intdigest(str(i)) | 1 for i in range(BANDS * R
 
 def shingle_hashes(text: str | None) -> np.ndarray:
     """A hash for every five-word shingle of a text, in order; none for a NULL text or fewer words."""
-    digest = xxhash.xxh3_64_intdigest
-    words = np.array([digest(w) for w in (text or "").encode("utf-8", "surrogatepass").split()], dtype=np.uint64)
+    words = word_hashes((text or "").encode("utf-8", "surrogatepass"))
     n = max(0, len(words) - SHINGLE_WORDS + 1)
     hashes = np.zeros(n, dtype=np.uint64)
     for i in range(SHINGLE_WORDS):
@@ -129,58 +127,42 @@ def passages(docs: DataFrame) -> DataFrame:
 
 
 def _with_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``(key, member)`` for ``places`` (``doc_id, at, words, key, passage``): the passage with its shingles."""
+    """``(content, shingles)`` for ``places`` (``content, doc_id, at, words``), read from one document for each."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, held = [], 0
             for text, own in zip(batch["text"], batch["places"], strict=True):
-                hashes = shingle_hashes(text).view(np.int64)
+                hashes = shingle_hashes(text)
                 for place in own:
                     n = place["words"] - SHINGLE_WORDS + 1
                     shingles = hashes[place["at"] : place["at"] + n]
                     if len(shingles) == n:
-                        found.append((place["key"], {"passage": place["passage"], "shingles": shingles}))
+                        found.append((place["content"], np.unique(shingles).view(np.int64)))
                         held += n
                     if held > 16 * _AT_ONCE:
-                        yield pd.DataFrame(found, columns=["key", "member"])
+                        yield pd.DataFrame(found, columns=["content", "shingles"])
                         found, held = [], 0
-            yield pd.DataFrame(found, columns=["key", "member"])
+            yield pd.DataFrame(found, columns=["content", "shingles"])
 
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "passage", "at", "words")).alias("places"))
-    wanted = docs.select("doc_id", "text").join(materialize(by_document), "doc_id").select("text", "places")
-    return wanted.mapInPandas(read, "key long, member struct<passage:long, shingles:array<long>>")
-
-
-def similar_in_group(members: list) -> list[tuple[int, int]]:
-    """Links of a spanning forest over passages whose shingle sets have a Jaccard similarity of at least 0.8."""
-    sets = {int(m["passage"]): frozenset(m["shingles"]) for m in members}
-    rest, links = sorted(sets), []
-    while rest:
-        frontier, rest = [rest[0]], rest[1:]
-        while frontier and rest:
-            one = sets[frontier[-1]]
-            passage = frontier.pop()
-            near = {p for p in rest if len(one & sets[p]) >= SIMILARITY * len(one | sets[p])}
-            links.extend((passage, p) for p in near)
-            frontier.extend(near)
-            rest = [p for p in rest if p not in near]
-    return links
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("content", "at", "words")).alias("places"))
+    # Always by shuffling, so that a small corpus and a large one run by the same plan.
+    wanted = docs.select("doc_id", "text").hint("merge").join(by_document, "doc_id").select("text", "places")
+    return wanted.mapInPandas(read, "content long, shingles array<long>").dropDuplicates(["content"])
 
 
 def similar_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(a, b)``: links between different passages that collide and are similar enough."""
-    varied = shared.groupBy("key").agg(F.min("passage").alias("low"), F.max("passage").alias("high"))
-    first = shared.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "at", "words")).alias("place"))
-    places = first.join(materialize(varied.where("low != high").select("key")), "key")
-    groups = groups_in_blocks(materialize(_with_shingles(docs, places.select("key", "passage", "place.*"))), 512)
+    """``(a, b)``: links between different passages that collide and are similar enough.
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [pair for members in batch["members"] for pair in similar_in_group(members)]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return groups.mapInPandas(link, "a long, b long").distinct()
+    Passages are narrow rows until it is known which of them collide; those are then read once each.
+    """
+    varied = shared.groupBy("key").agg(F.min("passage").alias("low"), F.max("passage").alias("high")).where("low != high")
+    groups = materialize(shared.join(materialize(varied.select("key")), "key").groupBy("key", F.col("passage").alias("content")).agg(
+        F.min(F.struct("doc_id", "at", "words")).alias("place")
+    ))
+    places = groups.groupBy("content").agg(F.min("place").alias("place"), F.min("key").alias("key"))
+    shingles = materialize(_with_shingles(docs, places.select("content", "place.*")))
+    return similarity_links(groups.select("key", "content"), places.select("key", "content"), shingles)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -72,12 +72,11 @@ def _hashes_of_words(part: bytes) -> np.ndarray:
     return (sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for every word of a text, in order. A-Z are lower-cased; words are runs without ASCII white space.
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash for every word of a text in UTF-8, in order; words are runs without ASCII white space.
 
     A word's hash is a polynomial over its bytes, read off running sums over the text. Long texts are taken in slices.
     """
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
     found, start = [np.empty(0, dtype=np.uint64)], 0
     while start < len(data):
         cut = _SPACE.search(data, start + _SLICE)
@@ -88,11 +87,11 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def shingle_set(text: str | None) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles.
+    """The sorted 64-bit hashes of a text's distinct shingles, A-Z being lower-cased.
 
     A text with fewer words than a shingle is one shingle; a NULL text or one without words has none.
     """
-    words = word_hashes(text)
+    words = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
     width = min(SHINGLE_WORDS, len(words))
     hashes = np.full(len(words) - width + 1 if width else 0, width, dtype=np.uint64)
     for i in range(width):
@@ -251,6 +250,20 @@ def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(placed.join(materialize(apart.select("key")), "key"))
 
 
+def similarity_links(groups: DataFrame, first: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``(a, b)``: links that connect all sufficiently similar contents that have a group in common.
+
+    ``groups`` and ``first``, the part of it by which most similar contents meet already, are ``(key, content)``;
+    ``shingles`` has the shingles of every content.
+    """
+    links = materialize(_links(first, shingles, split=False))
+    apart = _unsettled(groups, links)
+    speakers = apart.groupBy("key", "component").agg(F.min("content").alias("content")).select("key", "content")
+    links = materialize(links.union(_links(speakers, shingles, split=False)))
+    rest = _unsettled(groups, links)
+    return links.union(_links(rest.select("key", "content"), shingles, split=True))
+
+
 def shingle_components(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -268,14 +281,8 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     wanted = classes.join(shared.select("content").distinct(), "content", "left_semi")
     shingles = materialize(_shingles_of(docs, wanted))
 
-    groups = shared.select("key", "content")
-    links = materialize(_links(shared.where(F.col("band") < FIRST_BANDS).select("key", "content"), shingles, split=False))
-    apart = _unsettled(groups, links)
-    speakers = apart.groupBy("key", "component").agg(F.min("content").alias("content")).select("key", "content")
-    links = materialize(links.union(_links(speakers, shingles, split=False)))
-    rest = _unsettled(groups, links)
-    links = links.union(_links(rest.select("key", "content"), shingles, split=True))
-
+    first = shared.where(F.col("band") < FIRST_BANDS)
+    links = similarity_links(shared.select("key", "content"), first.select("key", "content"), shingles)
     stars = connected_components(links)
     rooted = materialize(
         classes.join(stars, F.col("content") == F.col("node"), "left")
