@@ -152,6 +152,24 @@ def test_alignment_of_no_rows_and_repeated_rows(spark, files):
     assert sorted((str(r.doc_id), r.n_links, r.count_sum) for r in got) == [("1", 1, 3), ("1", 1, 3), ("2", 0, 0), ("None", 1, 3)]
 
 
+def test_words_are_tokenized_once(files, monkeypatch):
+    aligner = token_alignment.WordAligner(token_alignment.Aligner(files))
+    seen = []
+    align = aligner.aligner.align
+    monkeypatch.setattr(aligner.aligner, "align", lambda text: seen.append(text) or align(text))
+    texts = ["the cat saw the dog", "the dog saw the cat\nand the cat", "a dog"]
+    found = [t.groups for t in aligner.align_all(texts * 50)]
+    assert sum(map(len, seen)) < 50
+    assert found[:3] == [aligner.aligner.write(align(t), np.array([len(align(t).cuts) - 1]))[0].replace("\n", "") for t in texts]
+
+
+def test_no_row_grows_with_the_number_of_documents(spark, files):
+    rows = _docs(spark, [(i, f"cat {i} dog {i % 7}") for i in range(400)]).coalesce(1)
+    blocks = token_alignment.aligned_blocks(rows, files, block_pairs=100).collect()
+    assert sum(r.pair is None for r in blocks) == 400
+    assert max(len(r.at or r.pair) for r in blocks) <= 110
+
+
 # Conversation repair
 
 
