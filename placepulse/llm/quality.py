@@ -1,8 +1,11 @@
 """Document quality by Bradley-Terry pairwise ranking.
 
-Documents marked good are preferred to documents marked bad. A linear score of a few text measures is learned from
-such preference pairs, by logistic loss on the difference of the two documents' measures. Documents below a
-quantile of the scores are predicted to be bad; the quantile is the share of bad documents among the labelled ones.
+Documents marked good are preferred to documents marked bad. A linear score of a few text measures is learned from all
+such pairs, by logistic loss on the difference of the two documents' measures. Documents below a quantile of the scores
+are predicted to be bad; the quantile is the share of bad documents among the labelled ones.
+
+Pairs are never listed. How much a pair counts depends on its two scores alone, so it is enough to know, for narrow cells
+of the score, how many documents of each label are there and the sums of their measures and of the products of these.
 """
 
 from __future__ import annotations
@@ -12,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placepulse.llm.languages import held_out
 from placepulse.sources.raw import read_table
 from placepulse.sources.scratch import materialize
 
-# Labelled documents that the scores are learned from, about so many of each label.
-LABELS_OF_EACH = 20_000
-PAIRS = 60_000
+# Cells for each unit of the score while learning. Scores beyond the last cell are far from all ordinary ones.
+CELLS = 16
+LAST_CELL = 64 * CELLS
 # Scores are shifted so that the quantile lies here.
 GOOD_FROM = 0.3
 
@@ -76,35 +79,59 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw + np.log(GOOD_FROM / (1 - GOOD_FROM)), -40, 40)))
 
 
-def fit(measures: np.ndarray, good: np.ndarray, bad_share: float | None = None, seed: int = 0) -> QualityModel:
-    """Learn from the measures of labelled documents; without both labels every document scores alike.
+def _raw_score(weights: np.ndarray) -> Column:
+    return sum((F.col(f"x{i}") * F.lit(float(w)) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def slopes(documents: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the mean log likelihood of all pairs of a good and a bad document.
 
-    ``bad_share`` is the share of bad documents at large, if ``measures`` don't hold the labels in proportion.
+    ``documents`` has ``good`` and the standardised measures ``x0``, ``x1`` and so on.
     """
-    mean, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-6
-    x = (measures - mean) / scale
-    winners, losers = x[good], x[~good]
-    weights = np.zeros(x.shape[1])
-    if not len(winners) or not len(losers):
-        return QualityModel(mean, scale, weights, -1.0)
-    rng = np.random.default_rng(seed)
-    differences = winners[rng.integers(len(winners), size=PAIRS)] - losers[rng.integers(len(losers), size=PAIRS)]
-    ridge = 1e-3 * np.eye(x.shape[1])
-    for _ in range(25):  # Newton steps on the logistic loss of the differences
-        p = 1 / (1 + np.exp(-np.clip(differences @ weights, -40, 40)))
-        gradient = differences.T @ (1 - p) / PAIRS - ridge @ weights
-        curvature = (differences * (p * (1 - p))[:, None]).T @ differences / PAIRS + ridge
-        step = np.linalg.solve(curvature, gradient)
-        weights = weights + step
-        if np.abs(step).max() < 1e-6:
-            break
-    raw = x @ weights
-    share = np.mean(~good) if bad_share is None else bad_share
-    in_proportion = np.where(good, (1 - share) / np.mean(good), share / np.mean(~good))
-    order = np.argsort(raw)
-    below = np.cumsum(in_proportion[order]) / in_proportion.sum()
-    at = min(int(np.searchsorted(below, share)), len(raw) - 2)
-    return QualityModel(mean, scale, weights, float((raw[order[at]] + raw[order[at + 1]]) / 2))
+    size = len(weights)
+    products = [(i, j) for i in range(size) for j in range(i, size)]
+    cell = F.greatest(F.lit(-LAST_CELL), F.least(F.lit(LAST_CELL), F.floor(_raw_score(weights) * CELLS)))
+    rows = documents.groupBy("good", cell.alias("cell")).agg(
+        F.count(F.lit(1)), *(F.sum(f"x{i}") for i in range(size)), *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in products)
+    ).collect()
+
+    def sums(good: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = np.array([r[2:] for r in rows if r["good"] == good], dtype=float)
+        squares = np.zeros((len(found), size, size))
+        for at, (i, j) in enumerate(products, 1 + size):
+            squares[:, i, j] = squares[:, j, i] = found[:, at]
+        return found[:, 0], found[:, 1 : 1 + size], squares
+
+    (n_good, x_good, xx_good), (n_bad, x_bad, xx_bad) = sums(True), sums(False)
+    at_good, at_bad = (x_good @ weights / n_good)[:, None], (x_bad @ weights / n_bad)[:, None]
+    ahead = at_good - at_bad.T
+    p = 1 / (1 + np.exp(-np.clip(ahead, -40, 40)))
+    pairs = n_good.sum() * n_bad.sum()
+    spread = p * (1 - p)
+    gradient = ((1 - p) @ n_bad) @ x_good - (n_good @ (1 - p)) @ x_bad
+    # Within a cell, scores still differ from their mean.
+    gradient -= (spread @ n_bad) @ (xx_good @ weights - at_good * x_good)
+    gradient -= (n_good @ spread) @ (xx_bad @ weights - at_bad * x_bad)
+    mixed = x_good.T @ spread @ x_bad
+    curvature = np.tensordot(spread @ n_bad, xx_good, 1) + np.tensordot(n_good @ spread, xx_bad, 1) - mixed - mixed.T
+    return gradient / pairs, curvature / pairs
+
+
+def halfway(values: DataFrame, below: int) -> float:
+    """The middle between the ``below``-th smallest ``value`` and the next one; there must be more than ``below``."""
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        part = F.floor((F.col("value") - low) / (high - low) * 1000)
+        inside = values.where(F.col("value").between(low, high)).groupBy(part.alias("part"))
+        parts = sorted(inside.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect())
+        for here, following in zip(parts, [*parts[1:], None], strict=True):
+            if below == here["n"]:
+                return (here["high"] + following["low"]) / 2
+            if below < here["n"]:
+                low, high = here["low"], here["high"]
+                break
+            below -= here["n"]
+    return low
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -118,17 +145,32 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", measures("text").alias("measures"))
 
 
-def train(measures: DataFrame, labels: DataFrame, labels_of_each: int = LABELS_OF_EACH) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1; others are ignored) on about ``labels_of_each``."""
-    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sizes = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
-    chance = F.when(F.col("quality") == 1, labels_of_each / sizes.get(1, 1)).otherwise(labels_of_each / sizes.get(0, 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * (1 << 20))
-    rows = measures.join(drawn, "doc_id").orderBy("doc_id").select("measures", "quality").toPandas()
-    if not len(rows):
+def train(measures: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (``doc_id``, ``quality`` 0 or 1; others are ignored).
+
+    Without both labels every document scores alike.
+    """
+    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
+    columns = [F.col("measures")[i].alias(f"x{i}") for i in range(MEASURES)]
+    known = materialize(measures.join(labels, "doc_id").select("good", *columns))
+    n, n_bad, *moments = known.agg(
+        F.count(F.lit(1)), F.count_if(~F.col("good")), *(f(f"x{i}") for f in (F.avg, F.stddev_pop) for i in range(MEASURES))
+    ).first()
+    if not n:
         return QualityModel(np.zeros(MEASURES), np.ones(MEASURES), np.zeros(MEASURES), -1.0)
-    bad_share = sizes.get(0, 0) / sum(sizes.values())
-    return fit(np.stack(rows["measures"]), rows["quality"].to_numpy() == 1, bad_share)
+    mean, scale = np.array(moments[:MEASURES]), np.array(moments[MEASURES:]) + 1e-6
+    weights = np.zeros(MEASURES)
+    if n_bad in (0, n):
+        return QualityModel(mean, scale, weights, -1.0)
+    standard = known.select("good", *(((F.col(f"x{i}") - float(mean[i])) / float(scale[i])).alias(f"x{i}") for i in range(MEASURES)))
+    ridge = 1e-3 * np.eye(MEASURES)
+    for _ in range(25):  # Newton steps
+        gradient, curvature = slopes(standard, weights)
+        step = np.linalg.solve(curvature + ridge, gradient - ridge @ weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+    return QualityModel(mean, scale, weights, halfway(standard.select(_raw_score(weights).alias("value")), n_bad))
 
 
 def score(measures: DataFrame, model: QualityModel) -> DataFrame:

@@ -151,6 +151,24 @@ def test_pieces_give_the_text_back_and_the_best_come_first():
     assert [s for s, _ in encoder.n_best("in the", 3)] == pytest.approx(sorted(every_way(" in the"), reverse=True)[:3])
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    pick = np.random.default_rng(4)
+    good = pick.random(300) < 0.7
+    x = pick.normal(size=(300, 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    rows = [(bool(g), *map(float, v)) for g, v in zip(good, x, strict=True)]
+    rows = spark.createDataFrame(rows, "good boolean, x0 double, x1 double, x2 double")
+    weights = np.array([0.9, 0.4, -0.2])
+    apart = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    p = 1 / (1 + np.exp(-apart @ weights))
+    gradient, curvature = quality.slopes(rows, weights)
+    assert gradient == pytest.approx((1 - p) @ apart / len(apart), abs=1e-4)
+    assert curvature == pytest.approx((apart * (p * (1 - p))[:, None]).T @ apart / len(apart), abs=1e-3)
+    values = rows.select(F.col("x0").alias("value"))
+    ordered = np.sort(x[:, 0])
+    for below in (1, 90, 299):
+        assert quality.halfway(values, below) == (ordered[below - 1] + ordered[below]) / 2
+
+
 def test_longest_common_extension_equals_brute_force():
     rng = random.Random(2)
     for _ in range(200):
