@@ -270,7 +270,9 @@ class Encoder:
         return self._ways(words, self._places(words), n)
 
     def encode_all(self, texts: Iterable[str | None], n: int) -> Iterator[list[tuple]]:
-        """Piece ids and the scores of the ``n`` best segmentations of each text, or None for both.
+        """Each text's piece ids, the scores of its ``n`` best segmentations, and the ids of all but the first of these.
+
+        All three are None for a text that is None.
 
         New words of many texts are solved together. The results come in lists of bounded size.
         """
@@ -286,14 +288,25 @@ class Encoder:
 
     def _encode_waiting(
         self, waiting: list[list[str] | None], n: int
-    ) -> Iterator[tuple[np.ndarray | None, list[float] | None]]:
+    ) -> Iterator[tuple[np.ndarray | None, list[float] | None, list[np.ndarray] | None]]:
         self.learn({word for words in waiting if words for word in words})
         for words in waiting:
             if words is None:
-                yield None, None
+                yield None, None, None
             else:
                 places = self._places(words)
-                yield self._joined(places), [score for score, _ in self._ways(words, places, n)]
+                best, ways = self._joined(places), self._ways(words, places, n)
+                ends = np.cumsum(self._bounds[places + 1] - self._bounds[places])
+                yield best, [score for score, _ in ways], [self._with_changes(best, ends, changed) for _, changed in ways[1:]]
+
+    @staticmethod
+    def _with_changes(best: np.ndarray, ends: np.ndarray, changed: dict[int, tuple[int, ...]]) -> np.ndarray:
+        """The ids of a segmentation that differs from the best in some words. ``ends`` says where each word's ids end."""
+        parts, at = [], 0
+        for place, ids in sorted(changed.items()):
+            parts += [best[at : ends[place - 1] if place else 0], np.array(ids, dtype=np.int32)]
+            at = ends[place]
+        return np.concatenate([*parts, best[at:]])
 
     def _ways(
         self, words: list[str], known: np.ndarray, n: int
@@ -303,12 +316,11 @@ class Encoder:
         ways: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for place in sorted(places.tolist()) if n > 1 else []:
             options = self._search(words[place], n)
+            # Of equally good segmentations the search may have another one first.
+            best = tuple(self._flat[self._bounds[known[place]] : self._bounds[known[place] + 1]].tolist())
+            others = [(options[0][0] - score, {place: ids}) for score, ids in options if ids != best][: n - 1]
             ways = sorted(
-                (
-                    (loss + options[0][0] - score, changed if i == 0 else changed | {place: ids})
-                    for loss, changed in ways
-                    for i, (score, ids) in enumerate(options)
-                ),
+                ((loss + more, changed | change) for loss, changed in ways for more, change in [(0.0, {}), *others]),
                 key=lambda way: way[0],
             )[:n]
         return [(total - loss, changed) for loss, changed in ways]
@@ -328,27 +340,27 @@ def default_model_path() -> str:
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, n: int = BEST, text_col: str = "text", decoded: str = "decoded"
 ) -> DataFrame:
-    """``docs`` with ``piece_ids`` of the best segmentation, ``best_scores`` of the ``n`` best, and the text decoded
-    from the ids in column ``decoded``.
+    """``docs`` with ``piece_ids`` of the best segmentation, ``best_scores`` of the ``n`` best, ``next_piece_ids`` of the
+    others of these in the same order, and the text decoded from the best one's ids in column ``decoded``.
 
-    NULL texts have NULL in all three. An empty text has no pieces and the one score 0. Columns of ``docs`` that
-    already have one of the names are replaced.
+    NULL texts have NULL in all four. An empty text has no pieces, the one score 0 and no other segmentation. Columns of
+    ``docs`` that already have one of the names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["piece_ids", "best_scores", "decoded"]
+    names = ["piece_ids", "best_scores", "next_piece_ids", "decoded"]
 
-    @F.pandas_udf("piece_ids array<int>, best_scores array<double>, decoded string")
+    @F.pandas_udf("piece_ids array<int>, best_scores array<double>, next_piece_ids array<array<int>>, decoded string")
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for batch in texts:
             for rows in encoder.encode_all(batch, n):
-                found = [(i, s, None if i is None else decode(i, shared.value)) for i, s in rows]
+                found = [(i, s, others, None if i is None else decode(i, shared.value)) for i, s, others in rows]
                 yield pd.DataFrame(found, columns=names, dtype=object)
 
-    own = {"piece_ids", "best_scores", decoded.lower()}
+    own = {*names[:3], decoded.lower()}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in own]
     found = docs.select(*kept, encoded(F.col(text_col)).alias("_pieces"))
-    return found.select(*kept, "_pieces.piece_ids", "_pieces.best_scores", F.col("_pieces.decoded").alias(decoded))
+    return found.select(*kept, *(f"_pieces.{c}" for c in names[:3]), F.col("_pieces.decoded").alias(decoded))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, name: str = "text") -> DataFrame:
@@ -364,11 +376,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, name: str = "te
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Piece ids of every document, the scores of its best segmentations, and whether decoding gave its text back."""
+    """Piece ids and scores of every document's best segmentations, and whether decoding gave its text back."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     vocabulary = Vocabulary.read(default_model_path())
     found = encode_documents(docs.select("doc_id", "text", F.col("text").alias("original")), vocabulary)
     return found.select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "best_scores",
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "best_scores", "next_piece_ids",
         F.col("decoded").eqNullSafe(F.col("original")).alias("exact"),
     )

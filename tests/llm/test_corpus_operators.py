@@ -151,6 +151,31 @@ def test_pieces_give_the_text_back_and_the_best_come_first():
     assert [s for s, _ in encoder.n_best("in the", 3)] == pytest.approx(sorted(every_way(" in the"), reverse=True)[:3])
 
 
+def test_all_best_segmentations_are_returned(spark):
+    vocabulary = pieces.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+
+    def every_way(text):
+        if not text:
+            return [[]]
+        heads = (text[:n] for n in range(1, len(text) + 1) if text[:n] in vocabulary.ids)
+        return [[vocabulary.ids[h], *rest] for h in heads for rest in every_way(text[len(h) :])]
+
+    texts = ["in the", "aaaa aaa", "the cat sat", "é 语😀 the", "a" * 60, "", None]
+    rows = pieces.encode_documents(documents(spark, texts), vocabulary, n=5).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        if not text:
+            assert row.next_piece_ids == (None if text is None else [])
+            continue
+        found = [row.piece_ids, *row.next_piece_ids]
+        assert len(found) == len(row.best_scores) == len(set(map(tuple, found))) == 5
+        assert {pieces.decode(ids, vocabulary) for ids in found} == {text}
+        if text.isascii():
+            assert [sum(vocabulary.scores[ids]) for ids in found] == pytest.approx(row.best_scores)
+        if len(text) < 12 and text.isascii():
+            best = sorted((sum(vocabulary.scores[ids]) for ids in every_way(f" {text}")), reverse=True)
+            assert row.best_scores == pytest.approx(best[:5])
+
+
 def test_quality_is_learned_from_all_pairs(spark):
     pick = np.random.default_rng(4)
     good = pick.random(300) < 0.7
