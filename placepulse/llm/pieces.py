@@ -17,11 +17,14 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from placepulse.sources.raw import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
-# Words that a task remembers at most; the memory is emptied when it is full.
+# When a task remembers more words than this, it empties its memory before the next texts.
 REMEMBERED_WORDS = 200_000
 
 _SPACE = "▁"
@@ -37,6 +40,7 @@ _MARKS = re.escape(".,!?;:#$%&*|")
 _TOGETHER = 4096
 _CHARS_TOGETHER = 1_000_000
 _LONG_WORD = 40
+_SLOT_BITS = 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +53,10 @@ class Vocabulary:
         self.byte_ids = byte_ids
         for value, i in enumerate(byte_ids):
             self.spelled[i] = bytes([value])
+        # The same bytes in one array, for decoding.
+        self.letters = np.frombuffer(b"".join(self.spelled), dtype=np.uint8)
+        self.letter_counts = np.array([len(s) for s in self.spelled], dtype=np.int64)
+        self.letter_starts = np.cumsum(self.letter_counts) - self.letter_counts
         own = set(byte_ids)
         self.ids = {p: i for i, p in enumerate(pieces) if p and i not in own}
         # On a binary grid sums are exact, so segmentations that are equally good have equal scores.
@@ -95,22 +103,33 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        # For each known word its place in the arrays below: where its ids begin and end, the score of its best
-        # segmentation, and how much worse the second best is.
-        self.known: dict[str, int] = {}
-        self._flat = np.empty(0, dtype=np.int32)
-        self._bounds = np.zeros(1, dtype=np.int64)
-        self._scores, self._losses = np.empty(0), np.empty(0)
         self.words = re.compile(vocabulary.word_pattern).findall
+        self._forget()
         pieces = list(vocabulary.ids)
         hashes = np.array([self._hash(p) for p in pieces], dtype=np.uint64)
         if len(np.unique(hashes)) < len(hashes):
             raise ValueError("two pieces have the same hash")
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._ids = np.array([vocabulary.ids[p] for p in pieces], dtype=np.int32)[order]
+        # Pieces by slot, and for each slot the place of its first piece; a slot without pieces has the place of the end.
+        slots = self._slot(hashes)
+        order = np.argsort(slots, kind="stable")
+        self._hashes = np.append(hashes[order], np.uint64(0))
+        self._ids = np.array([*(vocabulary.ids[p] for p in pieces), -1], dtype=np.int32)[np.append(order, len(order))]
+        self._piece_scores = np.append(vocabulary.scores[self._ids[:-1]], -np.inf)
+        self._first = np.full(1 << _SLOT_BITS, len(order), dtype=np.int32)
+        used, first, sizes = np.unique(slots[order], return_index=True, return_counts=True)
+        self._first[used] = first
+        self._most_in_slot = int(sizes.max(initial=1))
         self._search = lru_cache(maxsize=10_000)(self._n_best_of_word)
 
+    def _forget(self) -> None:
+        # The place of each known word in the arrays below; a new word gets the next place when it is looked up. The
+        # arrays say where a word's ids start in the first one, how many there are, the score of its best segmentation,
+        # and how much worse the second best is.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
+        self._flat = np.empty(0, dtype=np.int32)
+        self._starts, self._sizes = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        self._scores, self._losses = np.empty(0), np.empty(0)
+
     def cut(self, text: str) -> list[str]:
         """The words of a text, with a leading space put before the first."""
         return self.words(f" {text}") if text else []
@@ -122,43 +141,62 @@ class Encoder:
             value = (value * int(_FACTOR) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
         return value
 
-    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        return np.where(self._hashes[at] == hashes, self._ids[at], -1)
-
-    def learn(self, words: set[str]) -> None:
-        """Solve words that aren't known yet."""
-        new = sorted((w for w in words if w not in self.known), key=len)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self._flat, self._bounds = {}, self._flat[:0], self._bounds[:1]
-            self._scores, self._losses = self._scores[:0], self._losses[:0]
-            new = sorted(words, key=len)
-        short = [w for w in new if len(w) <= _LONG_WORD]
-        solved = [self._solve(short[i : i + _TOGETHER]) for i in range(0, len(short), _TOGETHER)]
-        for word in new[len(short) :]:
-            found = self._n_best_of_word(word, 2)
-            loss = found[0][0] - found[1][0] if len(found) > 1 else np.inf
-            solved.append(([np.array(found[0][1], dtype="<i4").tobytes()], [found[0][0]], [loss]))
-        if solved:
-            ids = [i for part, _, _ in solved for i in part]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self._flat = np.concatenate([self._flat, np.frombuffer(b"".join(ids), dtype="<i4")])
-            ends = self._bounds[-1] + np.cumsum([len(i) // 4 for i in ids])
-            self._bounds = np.concatenate([self._bounds, ends])
-            self._scores = np.concatenate([self._scores, *(part for _, part, _ in solved)])
-            self._losses = np.concatenate([self._losses, *(part for _, _, part in solved)])
-
-    def _places(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * _FACTOR) >> np.uint64(64 - _SLOT_BITS)
+
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the pieces with these hashes; -1 and minus infinity where there is none."""
+        ids, scores = np.full(hashes.shape, -1, dtype=np.int32), np.full(hashes.shape, -np.inf)
+        first = self._first[self._slot(hashes)].ravel()
+        places = np.flatnonzero(first < len(self._hashes) - 1)
+        at, wanted = first[places], hashes.ravel()[places]
+        for _ in range(self._most_in_slot):
+            same = self._hashes[at] == wanted
+            ids.ravel()[places[same]] = self._ids[at[same]]
+            scores.ravel()[places[same]] = self._piece_scores[at[same]]
+            places, at, wanted = places[~same], np.minimum(at[~same] + 1, len(self._hashes) - 1), wanted[~same]
+        return ids, scores
+
+    def learn(self, words: Iterable[str]) -> np.ndarray:
+        """The places of words. Those that aren't known yet are solved, many at a time."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        before = len(self.known)
+        places = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64)
+        new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        if new:
+            lengths = np.fromiter(map(len, new), dtype=np.int64, count=len(new))
+            order = np.argsort(lengths, kind="stable")
+            by_length = [new[i] for i in order.tolist()]
+            short = int((lengths <= _LONG_WORD).sum())
+            solved = [self._solve(by_length[i : min(i + _TOGETHER, short)]) for i in range(0, short, _TOGETHER)]
+            solved += map(self._solve_long, by_length[short:])
+            ids, sizes, scores, losses = map(np.concatenate, zip(*solved, strict=True))
+            starts = len(self._flat) + np.cumsum(sizes) - sizes
+            back = np.argsort(order)
+            self._flat = np.concatenate([self._flat, ids])
+            self._starts = np.concatenate([self._starts, starts[back]])
+            self._sizes = np.concatenate([self._sizes, sizes[back]])
+            self._scores = np.concatenate([self._scores, scores[back]])
+            self._losses = np.concatenate([self._losses, losses[back]])
+        return places
 
     def _joined(self, places: np.ndarray) -> np.ndarray:
         """The ids of several words, one after the other."""
-        starts, sizes = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
-        shifts = starts - (np.cumsum(sizes) - sizes)
-        return self._flat[np.repeat(shifts, sizes) + np.arange(sizes.sum())]
-
-    def _solve(self, words: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The best segmentation of many words at once, and how much worse the second best is."""
+        return _joined_parts(self._flat, self._starts[places], self._sizes[places])
+
+    def _solve_long(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same as ``_solve`` for one word."""
+        found = self._n_best_of_word(word, 2)
+        loss = found[0][0] - found[1][0] if len(found) > 1 else np.inf
+        ids = np.array(found[0][1], dtype=np.int32)
+        return ids, np.array([len(ids)]), np.array([found[0][0]]), np.array([loss])
+
+    def _solve(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The best segmentations of many words at once: all ids, how many each word has, its score, and how much worse
+        the second best is.
+        """
         count, length = len(words), max(map(len, words))
         sizes = np.array([len(w) for w in words])
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")
@@ -175,8 +213,7 @@ class Encoder:
         rolled = np.zeros((length, count), dtype=np.uint64)
         for n in range(1, min(length, self.vocabulary.longest) + 1):
             rolled = rolled[: length - n + 1] * _FACTOR + codes[n - 1 :]
-            ids = self._look_up(rolled)
-            scores = np.where(ids >= 0, self.vocabulary.scores[ids], -np.inf)
+            ids, scores = self._look_up(rolled)
             if n == 1:
                 width = 1 + (codes > 0x80).astype(int) + (codes > 0x800) + (codes > 0x10000)
                 scores = np.where(ids >= 0, scores, self.vocabulary.byte_score * width)
@@ -195,23 +232,24 @@ class Encoder:
         columns = np.arange(count)
         top, next_top = first[sizes, columns], second[sizes, columns]
         losses = np.where(np.isfinite(next_top), top - next_top, np.inf)
-        return self._walk_back(words, sizes, step, piece), top, losses
+        return *self._walk_back(words, sizes, step, piece), top, losses
 
-    def _walk_back(self, words: list[str], sizes: np.ndarray, step: np.ndarray, piece: np.ndarray) -> list[bytes]:
+    def _walk_back(
+        self, words: list[str], sizes: np.ndarray, step: np.ndarray, piece: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         columns, at = np.arange(len(words)), sizes.copy()
         taken = []
         while (at > 0).any():
             taken.append(np.where(at > 0, piece[at, columns], -2))
             at = at - step[at, columns]
-        ids = np.stack(taken[::-1], axis=1).astype("<i4")
+        ids = np.stack(taken[::-1], axis=1)
         used = ids != -2
-        ends = (4 * np.cumsum(used.sum(axis=1))).tolist()
-        data = ids[used].tobytes()
-        found = [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
-        for i in np.nonzero((ids == -1).any(axis=1))[0].tolist():
-            spelled = self._spell(words[i], np.frombuffer(found[i], dtype="<i4"))
-            found[i] = np.array(spelled, dtype="<i4").tobytes()
-        return found
+        found, counts = ids[used], used.sum(axis=1)
+        spelled = {i: self._spell(words[i], ids[i][used[i]]) for i in np.nonzero((ids == -1).any(axis=1))[0].tolist()}
+        if spelled:
+            found = self._with_changes(found, np.cumsum(counts), spelled)
+            counts[list(spelled)] = [len(i) for i in spelled.values()]
+        return found, counts
 
     def _spell(self, word: str, ids: np.ndarray) -> list[int]:
         """Replace characters without a piece (-1) by their bytes."""
@@ -259,15 +297,12 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of the best segmentation."""
-        words = self.cut(text)
-        self.learn(set(words))
-        return self._joined(self._places(words))
+        return self._joined(self.learn(self.cut(text)))
 
     def n_best(self, text: str, n: int = BEST) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
         """The ``n`` best segmentations: score, and the ids of the words (by place) that differ from the best."""
         words = self.cut(text)
-        self.learn(set(words))
-        return self._ways(words, self._places(words), n)
+        return self._ways(words, self.learn(words), n)
 
     def encode_all(self, texts: Iterable[str | None], n: int) -> Iterator[list[tuple]]:
         """Each text's piece ids, the scores of its ``n`` best segmentations, and the ids of all but the first of these.
@@ -289,18 +324,19 @@ class Encoder:
     def _encode_waiting(
         self, waiting: list[list[str] | None], n: int
     ) -> Iterator[tuple[np.ndarray | None, list[float] | None, list[np.ndarray] | None]]:
-        self.learn({word for words in waiting if words for word in words})
+        known, at = self.learn(chain.from_iterable(words for words in waiting if words)), 0
         for words in waiting:
             if words is None:
                 yield None, None, None
             else:
-                places = self._places(words)
+                places = known[at : at + len(words)]
+                at += len(words)
                 best, ways = self._joined(places), self._ways(words, places, n)
-                ends = np.cumsum(self._bounds[places + 1] - self._bounds[places])
+                ends = np.cumsum(self._sizes[places])
                 yield best, [score for score, _ in ways], [self._with_changes(best, ends, changed) for _, changed in ways[1:]]
 
     @staticmethod
-    def _with_changes(best: np.ndarray, ends: np.ndarray, changed: dict[int, tuple[int, ...]]) -> np.ndarray:
+    def _with_changes(best: np.ndarray, ends: np.ndarray, changed: dict[int, Sequence[int]]) -> np.ndarray:
         """The ids of a segmentation that differs from the best in some words. ``ends`` says where each word's ids end."""
         parts, at = [], 0
         for place, ids in sorted(changed.items()):
@@ -317,7 +353,7 @@ class Encoder:
         for place in sorted(places.tolist()) if n > 1 else []:
             options = self._search(words[place], n)
             # Of equally good segmentations the search may have another one first.
-            best = tuple(self._flat[self._bounds[known[place]] : self._bounds[known[place] + 1]].tolist())
+            best = tuple(self._joined(known[place : place + 1]).tolist())
             others = [(options[0][0] - score, {place: ids}) for score, ids in options if ids != best][: n - 1]
             ways = sorted(
                 ((loss + more, changed | change) for loss, changed in ways for more, change in [(0.0, {}), *others]),
@@ -326,10 +362,17 @@ class Encoder:
         return [(total - loss, changed) for loss, changed in ways]
 
 
+def _joined_parts(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Parts of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def decode(ids: np.ndarray | list[int], vocabulary: Vocabulary) -> str:
     """The text that was encoded."""
-    data = b"".join(map(vocabulary.spelled.__getitem__, np.asarray(ids).tolist()))
-    return data.decode("utf-8", "surrogatepass")[1:]
+    ids = np.asarray(ids, dtype=np.int64)
+    data = _joined_parts(vocabulary.letters, vocabulary.letter_starts[ids], vocabulary.letter_counts[ids])
+    return data.tobytes().decode("utf-8", "surrogatepass")[1:]
 
 
 def default_model_path() -> str:
@@ -347,15 +390,23 @@ def encode_documents(
     ``docs`` that already have one of the names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["piece_ids", "best_scores", "next_piece_ids", "decoded"]
-
-    @F.pandas_udf("piece_ids array<int>, best_scores array<double>, next_piece_ids array<array<int>>, decoded string")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    types = {
+        "piece_ids": pa.list_(pa.int32()),
+        "best_scores": pa.list_(pa.float64()),
+        "next_piece_ids": pa.list_(pa.list_(pa.int32())),
+        "decoded": pa.string(),
+    }
+    names = list(types)
+
+    # Arrow takes the arrays of ids as they are; by way of pandas every single id would become a Python object.
+    @F.arrow_udf("piece_ids array<int>, best_scores array<double>, next_piece_ids array<array<int>>, decoded string")
+    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in texts:
-            for rows in encoder.encode_all(batch, n):
+            for rows in encoder.encode_all(batch.to_pylist(), n):
                 found = [(i, s, others, None if i is None else decode(i, shared.value)) for i, s, others in rows]
-                yield pd.DataFrame(found, columns=names, dtype=object)
+                columns = zip(zip(*found, strict=True), types.values(), strict=True)
+                yield pa.StructArray.from_arrays([pa.array(values, kind) for values, kind in columns], names)
 
     own = {*names[:3], decoded.lower()}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in own]

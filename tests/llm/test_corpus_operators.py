@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from placepulse.llm import (
     languages,
@@ -176,6 +177,25 @@ def test_all_best_segmentations_are_returned(spark):
             assert row.best_scores == pytest.approx(best[:5])
 
 
+def test_piece_ids_go_to_spark_as_arrow_arrays(spark):
+    vocabulary = pieces.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    encoded = pieces.encode_documents(documents(spark, ["in the", None]), vocabulary)
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}" in encoded._jdf.queryExecution().executedPlan().toString()
+    assert encoded.where("doc_id < 0").collect() == []
+
+
+def test_pieces_stay_the_same_when_words_are_forgotten(monkeypatch):
+    vocabulary = pieces.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    texts = ["the cat sat on the mat", None, "é 语😀 the", "", f"a {'long' * 20} word, 语", "on the mat sat 😀"] * 2
+    fresh = [None if t is None else pieces.Encoder(vocabulary).encode(t).tolist() for t in texts]
+    together = [ids for rows in pieces.Encoder(vocabulary).encode_all(texts, 3) for ids, _, _ in rows]
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 4)
+    monkeypatch.setattr(pieces, "_CHARS_TOGETHER", 10)
+    forgetful = [ids for rows in pieces.Encoder(vocabulary).encode_all(texts, 3) for ids, _, _ in rows]
+    for found in (together, forgetful):
+        assert [None if ids is None else ids.tolist() for ids in found] == fresh
+
+
 def test_quality_is_learned_from_all_pairs(spark):
     pick = np.random.default_rng(4)
     good = pick.random(300) < 0.7
